@@ -1,0 +1,26 @@
+"""Broadcasting lookup tables only when their size is proven small.
+
+Menus, pizza names and topping lists are small today, but a job cannot
+assume that forever.  ``small_lookup`` counts at most ``max_rows + 1`` rows
+(a bounded job that stops early) and hints a broadcast only when the table
+fits; otherwise it returns the table untouched and Spark plans a shuffle
+join, with adaptive execution free to switch at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup we are willing to copy to every executor.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def fits(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast if it holds at most ``max_rows`` rows."""
+    return F.broadcast(df) if fits(df, max_rows) else df
