@@ -1,0 +1,56 @@
+"""Matching rows against a small id → name lookup without a nested-loop join.
+
+When the lookup is proven small it is folded into a single map value and
+attached to every row through a one-row broadcast; matches are then plain
+array and map expressions evaluated inside each row, so pizzas never move.
+When the lookup is large, the same results come from an equi-join on the
+candidate keys, keyed by a row id so that identical input rows stay apart.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tavola.operators.lookup import MAX_BROADCAST_ROWS, fits
+
+ROW_ID = "_row"
+
+
+def lookup_map(lookup: DataFrame, key: Column, value: Column, name: str = "_lookup") -> DataFrame:
+    """One row holding ``map(key → value)`` over the whole lookup."""
+    return lookup.agg(F.map_from_entries(F.collect_list(F.struct(key, value))).alias(name))
+
+
+def with_lookup_map(rows: DataFrame, lookup: DataFrame, key: Column, value: Column,
+                    name: str = "_lookup") -> DataFrame:
+    """Attach the lookup map to every row (the map is one broadcast row)."""
+    return rows.crossJoin(F.broadcast(lookup_map(lookup, key, value, name)))
+
+
+def is_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    return fits(lookup, max_rows)
+
+
+def with_row_id(rows: DataFrame) -> DataFrame:
+    """Number the rows right after the scan; identical rows get distinct ids.
+
+    The id depends only on the input split and the position inside it, so a
+    task re-run after a lost executor gives every row the same id again.
+    """
+    return rows.withColumn(ROW_ID, F.monotonically_increasing_id())
+
+
+def match_by_candidates(rows: DataFrame, candidates: Column, lookup: DataFrame,
+                        key: Column, out: list[Column]) -> DataFrame:
+    """Left-join each row to the lookup rows whose ``key`` is one of ``candidates``.
+
+    ``candidates`` is an array column of distinct keys per row.  Each row
+    gives one output row per matching lookup row, or one row of nulls when
+    nothing matches.  ``out`` are the lookup columns to return.
+    """
+    numbered = with_row_id(rows)
+    keyed = lookup.select(key.alias("_key"), *out)
+    matches = (numbered.select(ROW_ID, F.explode(candidates).alias("_key"))
+               .join(keyed, "_key", "inner").drop("_key"))
+    return numbered.join(matches, ROW_ID, "left").drop(ROW_ID)
