@@ -58,7 +58,7 @@ _MEASURES_SQL = """
     CASE WHEN regexp_matches(m_txt, '^ *[+-]?[0-9]+ *$')
          THEN TRY_CAST(trim(m_txt) AS INTEGER) END AS duration"""
 
-_UNITS_STRIPPED = """
+UNITS_STRIPPED_SQL = """
   SELECT *,
     trim(CASE WHEN regexp_matches(distance, '(?i)km$')
               THEN regexp_replace(distance, '(?i)km', '', 'g') ELSE distance END) AS d_txt,
@@ -72,7 +72,13 @@ ro_clean AS (
     CASE WHEN lower(rtrim(cancellation)) = 'null' THEN 'No Cancellation Made'
          WHEN lower(rtrim(cancellation)) = 'no cancellation made' THEN NULL
          ELSE cancellation END AS cancellation
-  FROM ({_UNITS_STRIPPED}))"""
+  FROM ({UNITS_STRIPPED_SQL}))"""
+
+# runner_orders typed, keeping the raw cancellation text.
+RAW_CANCELLATION_CTE = f"""
+ro_typed AS (
+  SELECT {_MEASURES_SQL}, cancellation
+  FROM ({UNITS_STRIPPED_SQL}))"""
 
 # runner_orders typed, cancellation null exactly when the order went out.
 FIXED_DELIVERIES_CTE = f"""
@@ -80,7 +86,7 @@ ro_fixed AS (
   SELECT {_MEASURES_SQL},
     CASE WHEN lower(trim(cancellation)) IN ('', 'null', 'no cancellation made') THEN NULL
          ELSE cancellation END AS cancellation
-  FROM ({_UNITS_STRIPPED}))"""
+  FROM ({UNITS_STRIPPED_SQL}))"""
 
 
 # -- customer_orders --------------------------------------------------------
