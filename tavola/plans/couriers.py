@@ -49,8 +49,14 @@ def typed(ro: DataFrame) -> DataFrame:
 
 
 def distinct_fixed(ro: DataFrame) -> DataFrame:
-    """Distinct typed runner rows; cancellation null exactly when delivered."""
-    return typed_deliveries(ro, cancellation_or_null("cancellation")).distinct()
+    """Distinct typed runner rows; cancellation null exactly when delivered.
+
+    Rows are hash-partitioned by order_id before de-duplication: that single
+    shuffle also serves the joins and aggregations on order_id that follow,
+    which would otherwise shuffle the de-duplicated rows a second time.
+    """
+    typed = typed_deliveries(ro, cancellation_or_null("cancellation"))
+    return typed.repartition("order_id").distinct()
 
 
 def delivered_rows(ro: DataFrame) -> DataFrame:
@@ -359,3 +365,28 @@ SELECT runner_id, {sql_rounded_ratio('delivered * 100', 'assigned', 2)} AS succe
 
 def success_rate_fixed_job(spark: SparkSession, root: str) -> DataFrame:
     return success_rate_fixed(*read_tables(spark, root, "runner_orders"))
+
+
+# -- load -------------------------------------------------------------------
+
+def runner_hourly_load(ro: DataFrame) -> DataFrame:
+    """Delivered orders and kilometres per runner and hour of pickup, to plan
+    courier shifts against the lunch and dinner peaks."""
+    rows = delivered_rows(ro).where(F.col("runner_id").isNotNull() & F.col("pickup_time").isNotNull())
+    return rows.groupBy("runner_id", F.hour("pickup_time").alias("pickup_hour")).agg(
+        F.count_distinct("order_id").alias("deliveries"),
+        F.coalesce(F.sum(exact("distance")), F.lit(0)).cast("double").alias("total_km"))
+
+
+RUNNER_HOURLY_LOAD_SQL = f"""
+WITH {FIXED_DELIVERIES_CTE},
+d AS (SELECT DISTINCT * FROM ro_fixed WHERE cancellation IS NULL)
+SELECT runner_id, CAST(hour(pickup_time) AS INTEGER) AS pickup_hour,
+       CAST(COUNT(DISTINCT order_id) AS BIGINT) AS deliveries,
+       CAST(COALESCE(SUM(CAST(distance AS DECIMAL(17,3))), 0) AS DOUBLE) AS total_km
+FROM d WHERE runner_id IS NOT NULL AND pickup_time IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def runner_hourly_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return runner_hourly_load(*read_tables(spark, root, "runner_orders"))

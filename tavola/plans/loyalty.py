@@ -465,3 +465,58 @@ FROM p LEFT JOIN j ON p.customer_id = j.customer_id
 
 def loyalty_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return loyalty_summary(*_tables(spark, root, "diner_sales", "diner_menu", "diner_members"))
+
+
+# -- conversion -------------------------------------------------------------
+
+def member_conversion(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """How members behaved before and after joining.
+
+    Per member with a matched, dated purchase: first purchase date, days from
+    it to joining (negative when they joined first), distinct visit days and
+    spend before and after joining, and spend per visit day in each period
+    (2 places, halves away from zero; null without visits).
+    """
+    from tavola.functions.numbers import rounded_ratio
+
+    rows = member_sales(sales, menu, members).where(F.col("order_date").isNotNull())
+    before = F.col("order_date") < F.col("join_date")
+    price = F.col("price").cast("bigint")
+    per_member = rows.groupBy("customer_id", "join_date").agg(
+        F.min("order_date").alias("first_purchase"),
+        F.count_distinct(F.when(before, F.col("order_date"))).alias("visits_before"),
+        F.count_distinct(F.when(~before, F.col("order_date"))).alias("visits_after"),
+        F.coalesce(F.sum(F.when(before, price)), F.lit(0)).alias("spend_before"),
+        F.coalesce(F.sum(F.when(~before, price)), F.lit(0)).alias("spend_after"))
+    return per_member.select(
+        "customer_id", "join_date", "first_purchase",
+        F.datediff("join_date", "first_purchase").alias("days_to_join"),
+        "visits_before", "visits_after", "spend_before", "spend_after",
+        rounded_ratio(F.col("spend_before"), F.col("visits_before"), 2).alias("avg_visit_spend_before"),
+        rounded_ratio(F.col("spend_after"), F.col("visits_after"), 2).alias("avg_visit_spend_after"))
+
+
+def _conversion_sql() -> str:
+    from tavola.functions.numbers import sql_rounded_ratio
+    return _MEMBER_SALES_SQL + f""",
+p AS (
+  SELECT customer_id, join_date, MIN(order_date) AS first_purchase,
+    COUNT(DISTINCT CASE WHEN order_date < join_date THEN order_date END) AS visits_before,
+    COUNT(DISTINCT CASE WHEN order_date >= join_date THEN order_date END) AS visits_after,
+    COALESCE(SUM(CASE WHEN order_date < join_date THEN price END), 0) AS spend_before,
+    COALESCE(SUM(CASE WHEN order_date >= join_date THEN price END), 0) AS spend_after
+  FROM ms WHERE order_date IS NOT NULL GROUP BY customer_id, join_date)
+SELECT customer_id, join_date, first_purchase, CAST(join_date - first_purchase AS INTEGER) AS days_to_join,
+  CAST(visits_before AS BIGINT) AS visits_before, CAST(visits_after AS BIGINT) AS visits_after,
+  CAST(spend_before AS BIGINT) AS spend_before, CAST(spend_after AS BIGINT) AS spend_after,
+  {sql_rounded_ratio('spend_before', 'visits_before', 2)} AS avg_visit_spend_before,
+  {sql_rounded_ratio('spend_after', 'visits_after', 2)} AS avg_visit_spend_after
+FROM p
+"""
+
+
+MEMBER_CONVERSION_SQL = _conversion_sql()
+
+
+def member_conversion_job(spark: SparkSession, root: str) -> DataFrame:
+    return member_conversion(*_tables(spark, root, "diner_sales", "diner_menu", "diner_members"))
