@@ -43,8 +43,11 @@ def delivery_minutes_model(co: DataFrame, ro: DataFrame) -> DataFrame:
             .withColumn("label", F.col("duration").cast("double")))
     runner_mean = rows.groupBy("runner_id").agg(F.avg("label").alias("runner_mean"))
     overall = rows.agg(F.avg("label").alias("overall_mean"))
+    # Both fits and the scoring pass read these rows; checkpointing them to
+    # the shared checkpoint folder computes them once and cuts the lineage.
     rows = (rows.join(runner_mean, "runner_id", "left").crossJoin(F.broadcast(overall))
-            .withColumn("runner_mean", F.coalesce("runner_mean", "overall_mean")))
+            .withColumn("runner_mean", F.coalesce("runner_mean", "overall_mean"))
+            .checkpoint())
 
     line = Pipeline(stages=[
         VectorAssembler(inputCols=["distance"], outputCol="f_line"),
@@ -122,7 +125,8 @@ def order_features(co: DataFrame, ro: DataFrame) -> DataFrame:
 def cancellation_model(co: DataFrame, ro: DataFrame) -> DataFrame:
     """Fit a logistic model of cancellation on handed-over orders and score
     every order, including new ones that no runner has yet."""
-    features = order_features(co, ro)
+    # Fitting and scoring both read the features; checkpoint them once.
+    features = order_features(co, ro).checkpoint()
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_v", "weekday_v"],
                       handleInvalid="keep"),

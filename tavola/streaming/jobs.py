@@ -15,12 +15,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tavola.functions.cleaning import cancellation_or_null, typed_deliveries
+from tavola.functions.dates import EPOCH, seconds_between
 from tavola.plans.cleaning import FIXED_DELIVERIES_CTE, clean_orders
 from tavola.sources.tables import RAW_SCHEMAS, stream_table
 from tavola.streaming.sinks import overwrite_partitions, read_if_exists, stream_folder
 
-# Rows arriving this late in event time still count; the windowed jobs keep
-# their per-order partial counts in a log table, so nothing expires earlier.
+# Rows arriving this late in event time still count once: state for
+# de-duplication is kept this long behind the latest event time seen.
 LATE_ROWS_ALLOWED = "3 days"
 # Width of the order_id ranges the deliveries table is partitioned by: ids
 # rise with arrival, so a batch of updates touches only the newest ranges.
@@ -108,108 +109,154 @@ def deliveries_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/table").select(*DELIVERY_COLUMNS)
 
 
-# -- hourly order counts ------------------------------------------------------
+# -- windowed counts from per-batch increments -------------------------------
 
-WINDOW_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("window_end", T.TimestampNTZType()),
-    T.StructField("pizzas", T.LongType()),
-    T.StructField("orders", T.LongType()),
-    T.StructField("day", T.DateType()),
-])
+def event_time(ts) -> F.Column:
+    """A zone-less timestamp as the zoned TIMESTAMP watermarks require.
+
+    Built from epoch seconds, so the instant does not depend on the session
+    time zone.
+    """
+    return F.timestamp_seconds(seconds_between(F.lit(EPOCH).cast("timestamp_ntz"), ts))
+
+
+def write_increments(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Store one micro-batch's increments under ``batch=<id>``.
+
+    Increments hold one row per window the batch touched, a number bounded
+    by the batch's time span rather than its size, so one file suffices.  A
+    replayed batch overwrites its own folder and cannot count twice.
+    """
+    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+
+def _increments(folder: str):
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_increments(batch, folder, batch_id)
+    return sink
+
+
+def _sum_increments(spark: SparkSession, folders: list[str], keys: list[str],
+                    measures: dict[str, T.DataType]) -> DataFrame | None:
+    parts = [read_if_exists(spark, f) for f in folders]
+    parts = [p for p in parts if p is not None]
+    if not parts:
+        return None
+    filled = [p.select(*keys, *[(F.col(m) if m in p.columns else F.lit(None)).cast(t).alias(m)
+                                for m, t in measures.items()]) for p in parts]
+    union = filled[0]
+    for p in filled[1:]:
+        union = union.unionByName(p)
+    return union.groupBy(*keys).agg(*[F.sum(m).cast(t).alias(m) for m, t in measures.items()])
 
 
 def hourly_windows_stream(spark: SparkSession, source: str, folder: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          lateness: str = LATE_ROWS_ALLOWED) -> list[StreamingQuery]:
     """Maintain pizza and distinct-order counts per hour of order time.
 
-    Each batch appends its per-(hour, order) pizza counts to a log
-    partitioned by (day, batch id), then recomputes the days it touched from
-    the log: pizzas sum per hour, orders count the distinct (hour, order)
-    keys.  Late rows simply touch an older day again.
+    Two queries over the same files.  One adds each batch's rows per hour.
+    The other keeps the (order, hour) keys seen in Spark's state store, drops
+    repeats with ``dropDuplicates`` and adds the new keys per hour; the
+    watermark keeps keys for ``lateness`` of event time, so rows that late
+    still count once and older state is evicted.  Each batch writes only the
+    increments of the hours it touched.
     """
-    log, windows = f"{folder}/log", f"{folder}/windows"
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("order_time").isNotNull())
-        if rows.isEmpty():
-            return
-        hour = F.window("order_time", "1 hour")
-        partial = (rows.groupBy(hour.alias("w"), "order_id")
-                   .agg(F.count(F.lit(1)).alias("pizzas"))
-                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "order_id", "pizzas",
-                           F.to_date(F.col("w.start")).alias("day"),
-                           F.lit(batch_id).cast("long").alias("batch")))
-        overwrite_partitions(partial, log, ["day", "batch"])
-        touched = partial.select("day").distinct()
-        history = spark.read.parquet(log).join(touched, "day", "left_semi")
-        per_order = history.groupBy("day", "window_start", "window_end", "order_id").agg(
-            F.sum("pizzas").alias("pizzas"))
-        per_window = per_order.groupBy("day", "window_start", "window_end").agg(
-            F.sum("pizzas").cast("long").alias("pizzas"), F.count(F.lit(1)).alias("orders"))
-        overwrite_partitions(per_window, windows, ["day"])
-
-    return _start(stream_table(spark, source, "customer_orders"), f"{folder}/checkpoint",
-                  available_now, foreach_batch=update)
+    hour = F.window("order_time", "1 hour")
+    rows = (stream_table(spark, source, "customer_orders")
+            .where(F.col("order_time").isNotNull())
+            .select("order_id", hour.start.alias("window_start"), hour.end.alias("window_end")))
 
+    def pizzas(batch: DataFrame, batch_id: int) -> None:
+        write_increments(batch.groupBy("window_start", "window_end")
+                         .agg(F.count(F.lit(1)).alias("pizzas")),
+                         f"{folder}/increments/pizzas", batch_id)
 
-def orders_hourly_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    folder = stream_folder(spark, "orders_hourly", root)
-    hourly_windows_stream(spark, root, folder).awaitTermination()
-    table = read_if_exists(spark, f"{folder}/windows", WINDOW_SCHEMA)
+    first_seen = (rows.withColumn("_event", event_time("window_start"))
+                  .withWatermark("_event", lateness)
+                  .dropDuplicates(["order_id", "_event"]))
+
+    def orders(batch: DataFrame, batch_id: int) -> None:
+        write_increments(batch.groupBy("window_start", "window_end")
+                         .agg(F.count(F.lit(1)).alias("orders")),
+                         f"{folder}/increments/orders", batch_id)
+
+    return [_start(rows, f"{folder}/checkpoint/pizzas", available_now, foreach_batch=pizzas),
+            _start(first_seen, f"{folder}/checkpoint/orders", available_now, foreach_batch=orders)]
+
+
+HOURLY_COLUMNS = {"pizzas": T.LongType(), "orders": T.LongType()}
+
+
+def hourly_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly table: increments of both queries summed per hour."""
+    keys = ["window_start", "window_end"]
+    table = _sum_increments(spark, [f"{folder}/increments/pizzas", f"{folder}/increments/orders"],
+                            keys, HOURLY_COLUMNS)
     if table is None:
-        return spark.createDataFrame([], WINDOW_SCHEMA).drop("day")
-    return table.select("window_start", "window_end", "pizzas", "orders")
+        return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, "
+                                         "pizzas bigint, orders bigint")
+    return table.select(*keys, F.coalesce("pizzas", F.lit(0)).alias("pizzas"),
+                        F.coalesce("orders", F.lit(0)).alias("orders"))
 
 
-# -- daily deliveries -----------------------------------------------------------
+def orders_hourly_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    folder = stream_folder(spark, "orders_hourly", root)
+    for query in hourly_windows_stream(spark, root, folder):
+        query.awaitTermination()
+    return hourly_windows(spark, folder)
 
-DAY_SCHEMA = T.StructType([
-    T.StructField("delivered_orders", T.LongType()),
-    T.StructField("total_km", T.DoubleType()),
-    T.StructField("pickup_day", T.DateType()),
-])
 
+# -- daily deliveries -----------------------------------------------------------
 
 def daily_deliveries_stream(spark: SparkSession, source: str, folder: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True) -> list[StreamingQuery]:
     """Maintain delivered orders and kilometres per pickup day.
 
-    Each batch logs its distinct delivered rows under (pickup_day, batch id);
-    the touched days are recomputed from the log with a distinct over all
-    batches, so a resent row counts once however late it arrives.
+    One query de-duplicates whole delivered rows in the state store and adds
+    their kilometres per day; the other de-duplicates (order, day) keys and
+    adds the new orders per day.  Resends may arrive arbitrarily late, so the
+    keys are kept without a watermark (on a cluster, use the RocksDB state
+    store provider so this state lives on executor disks, not in memory).
     """
-    log, days = f"{folder}/log", f"{folder}/days"
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_deliveries(batch, cancellation_or_null("cancellation"))
-        rows = (typed.where(F.col("cancellation").isNull() & F.col("pickup_time").isNotNull())
-                .distinct()
-                .withColumn("pickup_day", F.to_date("pickup_time"))
-                .withColumn("batch", F.lit(batch_id).cast("long")))
-        if rows.isEmpty():
-            return
-        overwrite_partitions(rows, log, ["pickup_day", "batch"])
-        touched = rows.select("pickup_day").distinct()
-        history = (spark.read.parquet(log).join(touched, "pickup_day", "left_semi")
-                   .drop("batch").distinct())
-        per_day = history.groupBy("pickup_day").agg(
-            F.count_distinct("order_id").alias("delivered_orders"),
-            F.coalesce(F.sum("distance"), F.lit(0.0)).alias("total_km"))
-        overwrite_partitions(per_day, days, ["pickup_day"])
-
-    return _start(stream_table(spark, source, "runner_orders"), f"{folder}/checkpoint",
-                  available_now, foreach_batch=update)
+    rows = (typed_deliveries(stream_table(spark, source, "runner_orders"),
+                             cancellation_or_null("cancellation"))
+            .where(F.col("cancellation").isNull() & F.col("pickup_time").isNotNull())
+            .withColumn("pickup_day", F.to_date("pickup_time")))
+
+    def kilometres(batch: DataFrame, batch_id: int) -> None:
+        write_increments(batch.groupBy("pickup_day").agg(F.sum("distance").alias("total_km")),
+                         f"{folder}/increments/km", batch_id)
+
+    def delivered(batch: DataFrame, batch_id: int) -> None:
+        write_increments(batch.groupBy("pickup_day")
+                         .agg(F.count(F.lit(1)).alias("delivered_orders")),
+                         f"{folder}/increments/orders", batch_id)
+
+    return [_start(rows.dropDuplicates(DELIVERY_COLUMNS), f"{folder}/checkpoint/km", available_now,
+                   foreach_batch=kilometres),
+            _start(rows.dropDuplicates(["order_id", "pickup_day"]), f"{folder}/checkpoint/orders",
+                   available_now, foreach_batch=delivered)]
+
+
+DAILY_COLUMNS = {"delivered_orders": T.LongType(), "total_km": T.DoubleType()}
+
+
+def daily_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily table: increments of both queries summed per pickup day."""
+    table = _sum_increments(spark, [f"{folder}/increments/orders", f"{folder}/increments/km"],
+                            ["pickup_day"], DAILY_COLUMNS)
+    if table is None:
+        return spark.createDataFrame([], "pickup_day date, delivered_orders bigint, total_km double")
+    return table.select("pickup_day", F.coalesce("delivered_orders", F.lit(0)).alias("delivered_orders"),
+                        F.coalesce("total_km", F.lit(0.0)).alias("total_km"))
 
 
 def deliveries_daily_stream_job(spark: SparkSession, root: str) -> DataFrame:
     folder = stream_folder(spark, "deliveries_daily", root)
-    daily_deliveries_stream(spark, root, folder).awaitTermination()
-    table = read_if_exists(spark, f"{folder}/days", DAY_SCHEMA)
-    if table is None:
-        return spark.createDataFrame([], DAY_SCHEMA).select("pickup_day", "delivered_orders", "total_km")
-    return table.select("pickup_day", "delivered_orders", "total_km")
+    for query in daily_deliveries_stream(spark, root, folder):
+        query.awaitTermination()
+    return daily_deliveries(spark, folder)
 
 
 # SQL over the raw tables stating what the finished streams hold.

@@ -29,8 +29,14 @@ def stream_folder(spark: SparkSession, job: str, source: str, base: str | None =
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; leave the others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df``; leave the others.
+
+    Rows are rebalanced by the partition columns first, so each output
+    partition is written by few tasks (few files) while adaptive execution
+    still splits a partition that is too large for one task.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

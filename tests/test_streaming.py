@@ -13,10 +13,19 @@ from tavola.streaming import jobs as S
 from tests.compare import assert_same, data_dir, duck_rows
 
 
-def _split_copy(spark, table, target, parts):
-    """Write ``table`` from the odd tables as ``parts`` files in random row
-    order, so later files carry rows that are late in event time."""
-    df = read_table(spark, data_dir("odd"), table).withColumn("_part", (F.rand(7) * parts).cast("int"))
+def _split_copy(spark, table, target, parts, in_feed_order=False, folder="odd"):
+    """Write ``table`` from the odd tables as ``parts`` files.
+
+    In feed order the files are consecutive runs of rows, so lateness is what
+    the feed itself carries; otherwise rows are dealt at random, so later
+    files carry rows that are arbitrarily late in event time.
+    """
+    df = read_table(spark, data_dir(folder), table)
+    if in_feed_order:
+        n = df.count()
+        df = df.withColumn("_part", (F.monotonically_increasing_id() * parts / n).cast("int"))
+    else:
+        df = df.withColumn("_part", (F.rand(7) * parts).cast("int"))
     files = []
     for i in range(parts):
         folder = tempfile.mkdtemp(dir=target)
@@ -31,8 +40,8 @@ def source_dir():
     return tempfile.mkdtemp(prefix="tavola-stream-src-")
 
 
-def _run_in_two_steps(spark, table, source, job):
-    files = _split_copy(spark, table, source, 4)
+def _run_in_two_steps(spark, table, source, job, in_feed_order=False, folder="odd"):
+    files = _split_copy(spark, table, source, 4, in_feed_order, folder)
     for src, dst in files[:2]:
         os.link(src, dst)
     job(spark, source).collect()
@@ -50,9 +59,17 @@ def test_ingest_resumes_without_loss_or_repeats(spark, source_dir):
 
 
 def test_hourly_windows_count_late_rows(spark, source_dir):
-    first, again = _run_in_two_steps(spark, "customer_orders", source_dir, S.orders_hourly_stream_job)
-    assert_same(first, S.HOURLY_WINDOWS_SQL, data_dir("odd"))
-    assert_same(again, S.HOURLY_WINDOWS_SQL, data_dir("odd"))
+    """The feed holds orders up to three days late; in feed order every one counts."""
+    first, again = _run_in_two_steps(spark, "customer_orders", source_dir, S.orders_hourly_stream_job,
+                                     in_feed_order=True, folder="sf0.01")
+    assert_same(first, S.HOURLY_WINDOWS_SQL, data_dir("sf0.01"))
+    assert_same(again, S.HOURLY_WINDOWS_SQL, data_dir("sf0.01"))
+
+
+def test_hourly_windows_single_batch_on_odd_rows(spark, source_dir):
+    os.symlink(os.path.join(data_dir("odd"), "customer_orders.parquet"),
+               os.path.join(source_dir, "customer_orders.parquet"))
+    assert_same(S.orders_hourly_stream_job(spark, source_dir), S.HOURLY_WINDOWS_SQL, data_dir("odd"))
 
 
 def test_daily_deliveries_never_count_resends_twice(spark, source_dir):
