@@ -33,12 +33,14 @@ def is_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
 
 
 def with_row_id(rows: DataFrame) -> DataFrame:
-    """Number the rows right after the scan; identical rows get distinct ids.
+    """Give every row a unique id; identical rows get distinct ids.
 
-    The id depends only on the input split and the position inside it, so a
-    task re-run after a lost executor gives every row the same id again.
+    Generated ids depend on the order rows reach a task, which can change
+    when a shuffle is recomputed, so the numbered rows are checkpointed to
+    the shared checkpoint folder once: every later branch and every retried
+    task reads the same ids, and the lineage is cut.
     """
-    return rows.withColumn(ROW_ID, F.monotonically_increasing_id())
+    return rows.withColumn(ROW_ID, F.monotonically_increasing_id()).checkpoint()
 
 
 def match_by_candidates(rows: DataFrame, candidates: Column, lookup: DataFrame,

@@ -66,9 +66,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Growing tables whose text columns need per-row parsing (modifier lists,
+# units, times); simple fact tables gain nothing from spreading.
+PARSED_TABLES = {"customer_orders", "runner_orders"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` with the table's declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    """Read ``<root>/<name>.parquet`` with the table's declared schema.
+
+    A feed table whose files yield fewer splits than the cluster has cores
+    (one large row group, say) is spread round-robin over the cores, so its
+    per-row text parsing does not run in a single task.  Column pruning and
+    filter pushdown still reach the scan; large inputs are left as they are.
+    """
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    if name in PARSED_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
