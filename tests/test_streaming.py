@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tavola.plans.cleaning import CUSTOMER_ORDERS_CLEAN_SQL, clean_deliveries_fixed
-from tavola.sources.tables import read_table
+from tavola.sources.tables import RAW_SCHEMAS, read_table
 from tavola.streaming import jobs as S
 from tests.compare import assert_same, data_dir, duck_rows
 
@@ -20,7 +20,8 @@ def _split_copy(spark, table, target, parts, in_feed_order=False, folder="odd"):
     the feed itself carries; otherwise rows are dealt at random, so later
     files carry rows that are arbitrarily late in event time.
     """
-    df = read_table(spark, data_dir(folder), table)
+    # Read the file as stored: feed order is the order of its rows.
+    df = spark.read.schema(RAW_SCHEMAS[table]).parquet(os.path.join(data_dir(folder), f"{table}.parquet"))
     if in_feed_order:
         n = df.count()
         df = df.withColumn("_part", (F.monotonically_increasing_id() * parts / n).cast("int"))
