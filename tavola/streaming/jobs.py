@@ -96,9 +96,11 @@ def merge_deliveries(spark: SparkSession, batch: DataFrame, table: str, staging:
 def upsert_deliveries_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Keep ``table`` holding one cleaned row per order_id seen in the stream."""
+    # One staging folder, overwritten by each batch: batches run one after
+    # another, and a replayed batch simply stages its ranges again.
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            merge_deliveries(spark, batch, table, f"{checkpoint}/staging/{batch_id}")
+            merge_deliveries(spark, batch, table, f"{checkpoint}/staging")
     return _start(stream_table(spark, source, "runner_orders"), checkpoint, available_now,
                   foreach_batch=upsert)
 
