@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tavola.functions.cleaning import (
     DOUBLE_PATTERN,
-    INT_PATTERN,
     cancellation_as_recoded,
     cancellation_or_null,
     distance_text,

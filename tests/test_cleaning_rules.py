@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tavola.functions import cleaning as C
 from tavola.functions.dates import minutes_crossed, sunday_week
