@@ -59,6 +59,15 @@ def orders_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 # -- upsert deliveries by order ---------------------------------------------
 
 DELIVERY_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]
+DELIVERY_TABLE_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("runner_id", T.LongType()),
+    T.StructField("pickup_time", T.TimestampNTZType()),
+    T.StructField("distance", T.DoubleType()),
+    T.StructField("duration", T.IntegerType()),
+    T.StructField("cancellation", T.StringType()),
+    T.StructField("id_range", T.LongType()),
+])
 
 
 def _latest_per_order(batch: DataFrame) -> DataFrame:
@@ -83,7 +92,7 @@ def merge_deliveries(spark: SparkSession, batch: DataFrame, table: str, staging:
     """
     rows = _latest_per_order(batch).withColumn(
         "id_range", F.floor(F.col("order_id") / range_width).cast("long"))
-    old = read_if_exists(spark, table)
+    old = read_if_exists(spark, table, DELIVERY_TABLE_SCHEMA)
     if old is not None:
         touched = rows.select("id_range").distinct()
         kept = (old.join(touched, "id_range", "left_semi")
@@ -101,6 +110,9 @@ def upsert_deliveries_stream(spark: SparkSession, source: str, table: str, check
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             merge_deliveries(spark, batch, table, f"{checkpoint}/staging")
+    if read_if_exists(spark, table, DELIVERY_TABLE_SCHEMA) is None:
+        spark.createDataFrame([], DELIVERY_TABLE_SCHEMA).write.mode("ignore") \
+            .partitionBy("id_range").parquet(table)
     return _start(stream_table(spark, source, "runner_orders"), checkpoint, available_now,
                   foreach_batch=upsert)
 
@@ -108,7 +120,7 @@ def upsert_deliveries_stream(spark: SparkSession, source: str, table: str, check
 def deliveries_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     folder = stream_folder(spark, "deliveries_upsert", root)
     upsert_deliveries_stream(spark, root, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{folder}/table").select(*DELIVERY_COLUMNS)
+    return spark.read.schema(DELIVERY_TABLE_SCHEMA).parquet(f"{folder}/table").select(*DELIVERY_COLUMNS)
 
 
 # -- windowed counts from per-batch increments -------------------------------
