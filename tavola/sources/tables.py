@@ -69,20 +69,24 @@ def table_path(root: str, name: str) -> str:
 # Growing tables whose text columns need per-row parsing (modifier lists,
 # units, times); simple fact tables gain nothing from spreading.
 PARSED_TABLES = {"customer_orders", "runner_orders"}
+# Below this many splits an input counts as small enough to spread.
+FEW_SPLITS = 16
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with the table's declared schema.
 
-    A feed table whose files yield fewer splits than the cluster has cores
-    (one large row group, say) is spread round-robin over the cores, so its
-    per-row text parsing does not run in a single task.  Column pruning and
-    filter pushdown still reach the scan; large inputs are left as they are.
+    A feed table that yields only a handful of splits (a small file with one
+    large row group, say) is spread round-robin over the cores, so its
+    per-row text parsing does not run in one task.  Such an input is small,
+    so the extra shuffle is cheap; larger inputs, which already arrive in
+    many splits, are left alone.  Column pruning and filter pushdown still
+    reach the scan either way.
     """
     df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
     if name in PARSED_TABLES:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS):
             df = df.repartition(cores)
     return df
 
