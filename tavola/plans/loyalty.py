@@ -520,3 +520,58 @@ MEMBER_CONVERSION_SQL = _conversion_sql()
 
 def member_conversion_job(spark: SparkSession, root: str) -> DataFrame:
     return member_conversion(*_tables(spark, root, "diner_sales", "diner_menu", "diner_members"))
+
+
+# -- value segments ---------------------------------------------------------
+
+# Rank accuracy of the quartile sketch (error at most 1/SEGMENT_ACCURACY of customers).
+SEGMENT_ACCURACY = 100_000
+
+
+def value_segments(sales: DataFrame, menu: DataFrame, accuracy: int = SEGMENT_ACCURACY) -> DataFrame:
+    """Recency, frequency and spend quartile scores per restaurant customer.
+
+    recency_days counts days from the customer's last dated visit to the
+    latest visit in the data; frequency is distinct visit days; monetary is
+    the spend on menu items.  Quartile boundaries over customers come from
+    Spark's mergeable quantile sketch (one partial sketch per task, merged
+    into a single row), so no task holds every customer.  Scores run 1 to 4,
+    4 being best (recent, frequent, high spend); rfm joins the three scores.
+    """
+    rows = sales.join(small_lookup(menu), "product_id", "left")
+    latest = sales.agg(F.max("order_date").alias("_latest"))
+    per_customer = rows.groupBy("customer_id").agg(
+        F.max("order_date").alias("_last"),
+        F.count_distinct("order_date").alias("frequency"),
+        F.coalesce(F.sum(F.col("price").cast("bigint")), F.lit(0)).alias("monetary"))
+    measures = (per_customer.crossJoin(F.broadcast(latest))
+                .select("customer_id", F.datediff("_latest", "_last").alias("recency_days"),
+                        "frequency", "monetary"))
+    quarters = [0.25, 0.5, 0.75]
+    bounds = measures.agg(*[F.percentile_approx(c, quarters, accuracy).alias(f"_q_{c}")
+                            for c in ("recency_days", "frequency", "monetary")])
+
+    def score(c: str) -> F.Column:
+        above = [(F.col(c) > F.col(f"_q_{c}")[i]).cast("int") for i in range(3)]
+        return F.when(F.col(c).isNotNull(), above[0] + above[1] + above[2] + 1)
+
+    scored = measures.crossJoin(F.broadcast(bounds)).select(
+        "customer_id", "recency_days", "frequency", "monetary",
+        (5 - score("recency_days")).alias("r_score"),
+        score("frequency").alias("f_score"), score("monetary").alias("m_score"))
+    return scored.withColumn("rfm", F.concat(*[F.col(c).cast("string")
+                                               for c in ("r_score", "f_score", "m_score")]))
+
+
+CUSTOMER_MEASURES_SQL = """
+WITH l AS (SELECT MAX(order_date) AS latest FROM diner_sales)
+SELECT s.customer_id, CAST(l.latest - MAX(s.order_date) AS INTEGER) AS recency_days,
+       CAST(COUNT(DISTINCT s.order_date) AS BIGINT) AS frequency,
+       CAST(COALESCE(SUM(m.price), 0) AS BIGINT) AS monetary
+FROM diner_sales s LEFT JOIN diner_menu m ON s.product_id = m.product_id, l
+GROUP BY s.customer_id, l.latest
+"""
+
+
+def value_segments_job(spark: SparkSession, root: str) -> DataFrame:
+    return value_segments(*_tables(spark, root, "diner_sales", "diner_menu"))
