@@ -88,7 +88,7 @@ def duration_minutes(c: Column | str) -> Column:
 
 
 def cancellation_as_recoded(c: Column | str) -> Column:
-    """The delivery script's own recoding of the cancellation column.
+    """The legacy recoding of the cancellation column.
 
     'null' becomes 'No Cancellation Made' and that phrase becomes null;
     everything else ('' and reasons) is kept.  Because the two swaps are

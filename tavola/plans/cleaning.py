@@ -2,7 +2,7 @@
 
 ``customer_orders`` gets null where a modifier list only says "none";
 ``runner_orders`` gets typed pickup times, distances and durations.  Two
-cancellation readings exist: the delivery script's own recoding (which swaps
+cancellation readings exist: the legacy recoding (which swaps
 'null' and 'No Cancellation Made' and so leaves '' looking cancelled) and the
 fixed one, where a null cancellation means the order went out.  Stored
 results go to new table versions so reruns never mix with old output.
@@ -64,7 +64,7 @@ UNITS_STRIPPED_SQL = """
     trim(regexp_replace(duration, '(?i)(minutes|mins|minute)$', '')) AS m_txt
   FROM runner_orders"""
 
-# runner_orders typed, with the script's cancellation recoding.
+# runner_orders typed, with the legacy cancellation recoding.
 RECODED_DELIVERIES_CTE = f"""
 ro_clean AS (
   SELECT {_MEASURES_SQL},
@@ -108,7 +108,7 @@ def clean_orders_job(spark: SparkSession, root: str) -> DataFrame:
 # -- runner_orders ----------------------------------------------------------
 
 def clean_deliveries(ro: DataFrame) -> DataFrame:
-    """runner_orders typed, with the script's own cancellation recoding."""
+    """runner_orders typed, with the legacy cancellation recoding."""
     return typed_deliveries(ro, cancellation_as_recoded("cancellation"))
 
 
@@ -335,13 +335,13 @@ def order_detail_job(spark: SparkSession, root: str) -> DataFrame:
     return order_detail(clean_orders(co), pn, clean_deliveries(ro))
 
 
-# -- the whole cleaning script ----------------------------------------------
+# -- the whole cleaning pass ------------------------------------------------
 
 def cleaning_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the delivery cleaning end to end and return the typed runner_orders.
 
     Audits the six raw tables, stores cleaned orders, typed deliveries (the
-    script's cancellation recoding), the split recipes and unchanged copies of
+    legacy cancellation recoding), the split recipes and unchanged copies of
     the lookup tables, each as a new table version, and publishes the
     modifier-pair view.  A rerun writes fresh versions with the same rows.
     """

@@ -2,7 +2,7 @@
 and success rates.
 
 Measures come from runner_orders typed by the cleaning rules.  The plain jobs
-reproduce the delivery script, which joins pizzas to runner rows and so
+reproduce the legacy delivery report, which joins pizzas to runner rows and so
 weights every figure by pizza; the ``_fixed`` jobs count each delivery once
 and round means exactly, halves away from zero.
 """
@@ -44,7 +44,7 @@ def _sql_minutes(a: str, b: str) -> str:
 
 
 def typed(ro: DataFrame) -> DataFrame:
-    """runner_orders typed, with the script's cancellation recoding."""
+    """runner_orders typed, with the legacy cancellation recoding."""
     return typed_deliveries(ro, cancellation_as_recoded("cancellation"))
 
 
@@ -113,7 +113,7 @@ def _pizza_runner_pairs(co: DataFrame, ro: DataFrame) -> DataFrame:
 
 
 def pickup_minutes(co: DataFrame, ro: DataFrame) -> DataFrame:
-    """The script's mean wait per runner, weighted by pizza, truncated."""
+    """The legacy report's mean wait per runner, weighted by pizza, truncated."""
     m = minutes_crossed("order_time", "pickup_time")
     pairs = _pizza_runner_pairs(co, ro).select("runner_id", m.alias("m"))
     return pairs.groupBy("runner_id").agg(
@@ -159,7 +159,7 @@ def pickup_minutes_fixed_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prep_by_size(co: DataFrame, ro: DataFrame) -> DataFrame:
-    """The script's table: pizza pairs per wait in minutes (null wait its own group)."""
+    """The legacy report's table: pizza pairs per wait in minutes (null wait its own group)."""
     m = minutes_crossed("order_time", "pickup_time")
     return (_pizza_runner_pairs(co, ro).groupBy(m.alias("order_timing"))
             .agg(F.count(F.lit(1)).alias("no_pizza")))
@@ -209,7 +209,7 @@ def prep_by_size_fixed_job(spark: SparkSession, root: str) -> DataFrame:
 # -- distances ------------------------------------------------------------
 
 def customer_distance(co: DataFrame, ro: DataFrame) -> DataFrame:
-    """The script's mean distance per customer, weighted by pizza, 2 places."""
+    """The legacy report's mean distance per customer, weighted by pizza, 2 places."""
     return (_pizza_runner_pairs(co, ro).groupBy("customer_id")
             .agg(rounded_mean("distance").alias("avg_timing"))
             .select("avg_timing", "customer_id"))
@@ -272,7 +272,7 @@ def duration_range_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def speed(ro: DataFrame) -> DataFrame:
-    """The script's speed figure distance / (60 × duration), per distinct
+    """The legacy report's speed figure distance / (60 × duration), per distinct
     (runner, distance, duration), 3 places."""
     triples = typed(ro).select("runner_id", "distance", "duration").distinct()
     figure = rounded_ratio(exact("distance"), F.col("duration") * 60, 3)
@@ -314,7 +314,7 @@ def speed_fixed_job(spark: SparkSession, root: str) -> DataFrame:
 # -- success rates --------------------------------------------------------
 
 def success_rate(ro: DataFrame) -> DataFrame:
-    """The script's 'success percentage': each runner's share of all delivery
+    """The legacy report's 'success percentage': each runner's share of all delivery
     minutes, as text with 12 decimals and a percent sign."""
     per_runner = typed(ro).groupBy("runner_id").agg(
         F.sum(F.col("duration").cast("bigint")).alias("total_duration"))

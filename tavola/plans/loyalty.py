@@ -3,7 +3,7 @@
 Sales join the menu on product_id (sales of unknown products drop out).  A
 customer's join date is their earliest non-null join date; customers without
 one are not members.  Points are 10 per dollar, doubled for the bonus dish.
-Several jobs keep the quirks of the original loyalty report (row counts
+Several jobs keep the quirks of the legacy loyalty report (row counts
 called "days", a week-number promotion that ignores the year); their
 ``_fixed`` twins answer the question the report asked.
 """

@@ -3,7 +3,7 @@
 A pizza row counts as delivered when at least one runner_orders row of its
 order says so; extra runner rows (resends, reassignments) never multiply it,
 which is why these jobs use semi joins on order_id.  Jobs without
-``_fixed`` keep the delivery script's cancellation reading.
+``_fixed`` keep the legacy cancellation reading.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ SQL_PICKED_UP = ("(regexp_matches(pickup_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9
 
 
 def uncancelled_orders(ro: DataFrame) -> DataFrame:
-    """Order ids with a runner row that is uncancelled as the script reads it."""
+    """Order ids with a runner row that is uncancelled in the legacy reading."""
     return ro.where(is_uncancelled_as_recoded("cancellation")).select("order_id")
 
 
@@ -58,7 +58,7 @@ def item_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unique_customers(co: DataFrame) -> DataFrame:
-    """The script's 'unique orders' figure: distinct customers who ordered."""
+    """The legacy report's 'unique orders' figure: distinct customers who ordered."""
     return co.agg(F.count_distinct("customer_id").alias("unique_orders"))
 
 
@@ -82,7 +82,7 @@ def unique_orders_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def successful(ro: DataFrame) -> DataFrame:
-    """The script's figure: runner rows uncancelled (its reading) with a pickup time."""
+    """The legacy report's figure: runner rows uncancelled (legacy reading) with a pickup time."""
     ok = is_uncancelled_as_recoded("cancellation") & read_timestamp("pickup_time").isNotNull()
     return ro.agg(F.count_if(ok).alias("successful_orders"))
 
@@ -123,7 +123,7 @@ def _by_type(co: DataFrame, pn: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def delivered_by_type(co: DataFrame, pn: DataFrame, ro: DataFrame) -> DataFrame:
-    """Pizzas per name in orders uncancelled as the script reads them."""
+    """Pizzas per name in orders uncancelled in the legacy reading."""
     return _by_type(co, pn, uncancelled_orders(ro))
 
 
@@ -211,9 +211,9 @@ def max_items_fixed_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_counts(co: DataFrame, ro: DataFrame) -> DataFrame:
-    """The script's changed/unchanged counts, with its inverted null tests.
+    """The legacy report's changed/unchanged counts, with their inverted null tests.
 
-    Over pizza × runner-row pairs whose runner row is uncancelled (script
+    Over pizza × runner-row pairs whose runner row is uncancelled (legacy
     reading) and picked up: 'with change' counts pairs where either list is
     null, 'no change' pairs where both are; no match gives null, not 0.
     """
@@ -272,7 +272,7 @@ def _both_changes(co: DataFrame, orders: DataFrame, zero_when_empty: bool) -> Da
 
 
 def both_changes(co: DataFrame, ro: DataFrame) -> DataFrame:
-    """Pizzas with both lists in orders uncancelled as the script reads them."""
+    """Pizzas with both lists in orders uncancelled in the legacy reading."""
     return _both_changes(co, uncancelled_orders(ro), zero_when_empty=False)
 
 
