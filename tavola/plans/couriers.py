@@ -344,10 +344,13 @@ def success_rate_job(spark: SparkSession, root: str) -> DataFrame:
 def success_rate_fixed(ro: DataFrame) -> DataFrame:
     """Percentage of each runner's assigned orders that were delivered, 2 places."""
     from tavola.functions.cleaning import is_delivered
-    rows = ro.where(F.col("runner_id").isNotNull())
-    delivered_id = F.when(is_delivered("cancellation"), F.col("order_id"))
-    counts = rows.groupBy("runner_id").agg(F.count_distinct("order_id").alias("assigned"),
-                                           F.count_distinct(delivered_id).alias("delivered"))
+    # Per (runner, order) first, then per runner: two plain aggregation levels
+    # rather than two distinct counts, which Spark would plan by tripling rows.
+    per_order = (ro.where(F.col("runner_id").isNotNull())
+                 .groupBy("runner_id", "order_id")
+                 .agg(F.max(is_delivered("cancellation").cast("int")).alias("_delivered")))
+    counts = per_order.groupBy("runner_id").agg(F.count(F.lit(1)).alias("assigned"),
+                                                F.sum("_delivered").alias("delivered"))
     return counts.select("runner_id",
                          rounded_ratio(F.col("delivered") * 100, F.col("assigned"), 2)
                          .alias("success_pct"))

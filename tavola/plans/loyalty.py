@@ -479,15 +479,18 @@ def member_conversion(sales: DataFrame, menu: DataFrame, members: DataFrame) ->
     """
     from tavola.functions.numbers import rounded_ratio
 
-    rows = member_sales(sales, menu, members).where(F.col("order_date").isNotNull())
+    # Visit days first (customer, day), then per member: two plain levels
+    # instead of two distinct counts, which Spark would plan by tripling rows.
+    days = (member_sales(sales, menu, members).where(F.col("order_date").isNotNull())
+            .groupBy("customer_id", "join_date", "order_date")
+            .agg(F.sum(F.col("price").cast("bigint")).alias("_spend")))
     before = F.col("order_date") < F.col("join_date")
-    price = F.col("price").cast("bigint")
-    per_member = rows.groupBy("customer_id", "join_date").agg(
+    per_member = days.groupBy("customer_id", "join_date").agg(
         F.min("order_date").alias("first_purchase"),
-        F.count_distinct(F.when(before, F.col("order_date"))).alias("visits_before"),
-        F.count_distinct(F.when(~before, F.col("order_date"))).alias("visits_after"),
-        F.coalesce(F.sum(F.when(before, price)), F.lit(0)).alias("spend_before"),
-        F.coalesce(F.sum(F.when(~before, price)), F.lit(0)).alias("spend_after"))
+        F.count_if(before).alias("visits_before"),
+        F.count_if(~before).alias("visits_after"),
+        F.coalesce(F.sum(F.when(before, F.col("_spend"))), F.lit(0)).alias("spend_before"),
+        F.coalesce(F.sum(F.when(~before, F.col("_spend"))), F.lit(0)).alias("spend_after"))
     return per_member.select(
         "customer_id", "join_date", "first_purchase",
         F.datediff("join_date", "first_purchase").alias("days_to_join"),
