@@ -245,10 +245,14 @@ def first_after_join_job(spark: SparkSession, root: str) -> DataFrame:
 def last_before_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """The report's version: latest date and greatest item name before joining,
     possibly from different days."""
-    return (member_sales(sales, menu, members)
-            .where(F.col("order_date") < F.col("join_date"))
-            .groupBy("customer_id", "join_date")
-            .agg(F.max("order_date").alias("last_purchase_date"),
+    # One row per (member, item) first: the string maximum then runs over a
+    # few rows per member instead of sorting every purchase.
+    items = (member_sales(sales, menu, members)
+             .where(F.col("order_date") < F.col("join_date"))
+             .groupBy("customer_id", "join_date", "product_name")
+             .agg(F.max("order_date").alias("_last")))
+    return (items.groupBy("customer_id", "join_date")
+            .agg(F.max("_last").alias("last_purchase_date"),
                  F.max("product_name").alias("last_purchased_item"))
             .select("customer_id", "last_purchase_date", "last_purchased_item", "join_date"))
 
