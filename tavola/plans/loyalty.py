@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.cleaning import folded
@@ -582,3 +582,58 @@ GROUP BY s.customer_id, l.latest
 
 def value_segments_job(spark: SparkSession, root: str) -> DataFrame:
     return value_segments(*_tables(spark, root, "diner_sales", "diner_menu"))
+
+
+# -- churn risk ---------------------------------------------------------------
+
+CHURN_FACTOR = 3
+
+
+def churn_risk(sales: DataFrame, members: DataFrame, factor: int = CHURN_FACTOR) -> DataFrame:
+    """Members whose time since their last visit is well beyond their usual gap.
+
+    Visits are distinct dated purchase days, so a member has at most one row
+    per calendar day and the per-member window below is bounded by the date
+    range, not by how much they buy.  For members with at least two visit
+    days: usual_gap_days is the mean gap between consecutive visits (last
+    minus first over gaps), longest_gap_days the largest gap,
+    days_since_last_visit counts to the latest visit day in the data, and
+    at_risk flags a wait longer than ``factor`` usual gaps.
+    """
+    visits = (sales.where(F.col("order_date").isNotNull())
+              .select("customer_id", "order_date").distinct()
+              .join(earliest_join_dates(members), "customer_id", "inner"))
+    latest = sales.agg(F.max("order_date").alias("_latest"))
+    w = Window.partitionBy("customer_id").orderBy("order_date")
+    gaps = visits.withColumn("_gap", F.datediff("order_date", F.lag("order_date").over(w)))
+    per_member = gaps.groupBy("customer_id", "join_date").agg(
+        F.count(F.lit(1)).alias("visits"), F.min("order_date").alias("_first"),
+        F.max("order_date").alias("_last"), F.max("_gap").alias("longest_gap_days"))
+    usual = F.datediff("_last", "_first") / (F.col("visits") - 1)
+    since = F.datediff("_latest", "_last")
+    return (per_member.where(F.col("visits") >= 2).crossJoin(F.broadcast(latest))
+            .select("customer_id", "join_date", "visits", usual.alias("usual_gap_days"),
+                    "longest_gap_days", since.alias("days_since_last_visit"),
+                    (since > usual * factor).alias("at_risk")))
+
+
+CHURN_RISK_SQL = """
+WITH j AS (SELECT customer_id, MIN(join_date) AS join_date FROM diner_members
+           WHERE join_date IS NOT NULL GROUP BY customer_id),
+v AS (SELECT DISTINCT s.customer_id, s.order_date, j.join_date FROM diner_sales s
+      JOIN j ON s.customer_id = j.customer_id WHERE s.order_date IS NOT NULL),
+g AS (SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap FROM v),
+p AS (SELECT customer_id, join_date, COUNT(*) AS visits, MIN(order_date) AS first_day,
+             MAX(order_date) AS last_day, MAX(gap) AS longest FROM g GROUP BY customer_id, join_date),
+l AS (SELECT MAX(order_date) AS latest FROM diner_sales)
+SELECT customer_id, join_date, CAST(visits AS BIGINT) AS visits,
+       CAST(last_day - first_day AS DOUBLE) / (visits - 1) AS usual_gap_days,
+       CAST(longest AS INTEGER) AS longest_gap_days,
+       CAST(latest - last_day AS INTEGER) AS days_since_last_visit,
+       (latest - last_day) > 3 * (CAST(last_day - first_day AS DOUBLE) / (visits - 1)) AS at_risk
+FROM p, l WHERE visits >= 2
+"""
+
+
+def churn_risk_job(spark: SparkSession, root: str) -> DataFrame:
+    return churn_risk(*_tables(spark, root, "diner_sales", "diner_members"))
