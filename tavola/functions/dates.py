@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = dt.datetime(1970, 1, 1)
+EPOCH = "1970-01-01 00:00:00"
 
 
 def _col(c: Column | str) -> Column:

@@ -95,3 +95,15 @@ def test_modifier_pairs_counts(spark):
     counts = {r[0]: r[1] for r in pairs.groupBy("order_id").count().collect()}
     assert counts == {1: 12, 2: 1, 3: 2}
     assert sorted(r[0] for r in pairs.where("order_id = 3").select("exclusions_value").collect()) == ["", "4"]
+
+
+def test_time_arithmetic_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2021, 3, 14, 1, 59, 50), dt.datetime(2021, 3, 14, 3, 0, 10))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    exprs = [minutes_crossed("a", "b"), sunday_week("a")]
+    results = []
+    for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        results.append(tuple(df.select(*exprs).first()))
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results == [(61, 12)] * 3  # 2021-03-14 is a Sunday: week 12 starts
