@@ -1,10 +1,10 @@
 """Broadcasting lookup tables only when their size is proven small.
 
 Menus, pizza names and topping lists are small today, but a job cannot
-assume that forever.  ``small_lookup`` counts at most ``max_rows + 1`` rows
-(a bounded job that stops early) and hints a broadcast only when the table
-fits; otherwise it returns the table untouched and Spark plans a shuffle
-join, with adaptive execution free to switch at run time.
+assume that forever.  ``small_lookup`` looks at no more than ``max_rows + 1``
+rows (a bounded job that stops early) and hints a broadcast only when the
+table fits; otherwise it returns the table untouched and Spark plans a
+shuffle join, with adaptive execution free to switch at run time.
 """
 
 from __future__ import annotations
@@ -17,8 +17,13 @@ MAX_BROADCAST_ROWS = 200_000
 
 
 def fits(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    ``take`` scans partitions a few at a time and stops once it holds
+    ``max_rows + 1`` rows, so a large table costs a few partitions, not a
+    pass; only a constant column is read and returned.
+    """
+    return len(df.select(F.lit(1).alias("_one")).take(max_rows + 1)) <= max_rows
 
 
 def small_lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
