@@ -9,7 +9,7 @@ never stops a job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Forms a value must have to be read as a number or a time.
@@ -119,7 +119,7 @@ def is_uncancelled_as_recoded(raw_cancellation: Column | str) -> Column:
     return c.isNull() | (folded(c) == NO_CANCELLATION_TEXT.lower())
 
 
-def typed_deliveries(ro, cancellation: Column) :
+def typed_deliveries(ro: DataFrame, cancellation: Column) -> DataFrame:
     """runner_orders with typed measures and the given cancellation column."""
     return ro.select(
         "order_id",

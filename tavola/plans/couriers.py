@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tavola.functions.cleaning import (
     cancellation_as_recoded,
     cancellation_or_null,
+    is_delivered,
     typed_deliveries,
 )
 from tavola.functions.dates import minutes_crossed, seven_day_period, sunday_week
@@ -343,7 +344,6 @@ def success_rate_job(spark: SparkSession, root: str) -> DataFrame:
 
 def success_rate_fixed(ro: DataFrame) -> DataFrame:
     """Percentage of each runner's assigned orders that were delivered, 2 places."""
-    from tavola.functions.cleaning import is_delivered
     # Per (runner, order) first, then per runner: two plain aggregation levels
     # rather than two distinct counts, which Spark would plan by tripling rows.
     per_order = (ro.where(F.col("runner_id").isNotNull())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.cleaning import folded
 from tavola.functions.dates import sunday_week
+from tavola.functions.numbers import rounded_ratio, sql_rounded_ratio
 from tavola.operators.lookup import small_lookup
 from tavola.operators.relational import (
     earliest_join_dates,
@@ -481,8 +482,6 @@ def member_conversion(sales: DataFrame, menu: DataFrame, members: DataFrame) ->
     spend before and after joining, and spend per visit day in each period
     (2 places, halves away from zero; null without visits).
     """
-    from tavola.functions.numbers import rounded_ratio
-
     # Visit days first (customer, day), then per member: two plain levels
     # instead of two distinct counts, which Spark would plan by tripling rows.
     days = (member_sales(sales, menu, members).where(F.col("order_date").isNotNull())
@@ -504,7 +503,6 @@ def member_conversion(sales: DataFrame, menu: DataFrame, members: DataFrame) ->
 
 
 def _conversion_sql() -> str:
-    from tavola.functions.numbers import sql_rounded_ratio
     return _MEMBER_SALES_SQL + f""",
 p AS (
   SELECT customer_id, join_date, MIN(order_date) AS first_purchase,
