@@ -28,7 +28,7 @@ from tavola.functions.cleaning import (
 )
 from tavola.functions.lists import raw_tokens
 from tavola.operators.lookup import small_lookup
-from tavola.sources.store import publish_version
+from tavola.sources.store import publish_bucketed_version, publish_version
 from tavola.sources.tables import RAW_SCHEMAS, read_table, read_tables
 
 CLEAN_ORDERS_TABLE = "customer_orders_clean"
@@ -39,6 +39,14 @@ RECIPES_TABLE = "pizza_recipes"
 AUDIT_TABLE = "delivery_type_audit"
 MODIFIER_PAIRS_VIEW = "modifier_pairs"
 
+
+def _publish_by_order(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Publish a cleaned table bucketed by order_id, so cleaned orders and
+    cleaned deliveries join without a shuffle (one bucket per shuffle
+    partition of the session)."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return publish_bucketed_version(spark, df, name, buckets, "order_id")
+
 # SQL fragments over the raw tables, shared by the checks of many jobs.
 CLEAN_ORDERS_CTE = """
 co_clean AS (
@@ -101,8 +109,8 @@ CUSTOMER_ORDERS_CLEAN_SQL = f"WITH {CLEAN_ORDERS_CTE} SELECT * FROM co_clean"
 
 def clean_orders_job(spark: SparkSession, root: str) -> DataFrame:
     """Clean customer_orders and store it as a new version of the clean table."""
-    return publish_version(spark, clean_orders(read_table(spark, root, "customer_orders")),
-                           CLEAN_ORDERS_TABLE)
+    return _publish_by_order(spark, clean_orders(read_table(spark, root, "customer_orders")),
+                             CLEAN_ORDERS_TABLE)
 
 
 # -- runner_orders ----------------------------------------------------------
@@ -122,13 +130,13 @@ DELIVERIES_CLEAN_FIXED_SQL = f"WITH {FIXED_DELIVERIES_CTE} SELECT * FROM ro_fixe
 
 
 def clean_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
-    return publish_version(spark, clean_deliveries(read_table(spark, root, "runner_orders")),
-                           CLEAN_DELIVERIES_TABLE)
+    return _publish_by_order(spark, clean_deliveries(read_table(spark, root, "runner_orders")),
+                             CLEAN_DELIVERIES_TABLE)
 
 
 def clean_deliveries_fixed_job(spark: SparkSession, root: str) -> DataFrame:
-    return publish_version(spark, clean_deliveries_fixed(read_table(spark, root, "runner_orders")),
-                           FIXED_DELIVERIES_TABLE)
+    return _publish_by_order(spark, clean_deliveries_fixed(read_table(spark, root, "runner_orders")),
+                             FIXED_DELIVERIES_TABLE)
 
 
 def _strict(raw: DataFrame, column: str, text, reader, type_name: str):
@@ -347,9 +355,9 @@ def cleaning_run(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = dict(zip(AUDITED_TABLES, read_tables(spark, root, *AUDITED_TABLES)))
     publish_version(spark, type_audit(raw), AUDIT_TABLE)
-    orders = publish_version(spark, clean_orders(raw["customer_orders"]), CLEAN_ORDERS_TABLE)
-    deliveries = publish_version(spark, clean_deliveries(raw["runner_orders"]),
-                                 CLEAN_DELIVERIES_TABLE)
+    orders = _publish_by_order(spark, clean_orders(raw["customer_orders"]), CLEAN_ORDERS_TABLE)
+    deliveries = _publish_by_order(spark, clean_deliveries(raw["runner_orders"]),
+                                   CLEAN_DELIVERIES_TABLE)
     publish_version(spark, split_recipes(raw["pizza_recipes"]), RECIPES_TABLE)
     for name in ("runners", "pizza_names", "pizza_toppings"):
         publish_version(spark, raw[name], name)
