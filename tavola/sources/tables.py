@@ -85,12 +85,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
     if name in PARSED_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS):
-            df = df.repartition(cores)
+        splits_and_cores = _splits_and_cores(spark, df)
+        if splits_and_cores and splits_and_cores[0] < min(splits_and_cores[1], FEW_SPLITS):
+            df = df.repartition(splits_and_cores[1])
     return df
 
 
+def _splits_and_cores(spark: SparkSession, df: DataFrame) -> tuple[int, int] | None:
+    """Input splits of a scan and the cluster's cores, or None where the
+    session does not expose them (a Spark Connect client, say)."""
+    try:
+        return df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
