@@ -3,6 +3,7 @@
 from tavola.sources.tables import RAW_SCHEMAS, read_table, read_tables
 from tavola.sources.store import (
     latest_version,
+    publish_bucketed_version,
     publish_version,
     shared_root,
     write_table,
@@ -15,5 +16,6 @@ __all__ = [
     "shared_root",
     "write_table",
     "publish_version",
+    "publish_bucketed_version",
     "latest_version",
 ]
