@@ -48,3 +48,19 @@ def test_cleaned_tables_join_on_order_without_a_shuffle(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "Exchange" not in plan
     assert "Bucketed: true" in plan
+
+
+def test_failed_strict_retype_leaves_the_published_table(spark):
+    from tavola.plans import cleaning
+    from tavola.sources.tables import RAW_SCHEMAS
+    from tests.compare import data_dir
+
+    good = spark.createDataFrame([(1, 1, "2021-01-01 18:15:34", "20km", "32 minutes", None)],
+                                 RAW_SCHEMAS["runner_orders"])
+    publish_version(spark, cleaning.retype_strict(good), cleaning.STRICT_DELIVERIES_TABLE)
+    before = sorted(map(tuple, latest_version(spark, cleaning.STRICT_DELIVERIES_TABLE).collect()))
+    # The shipped tables hold values such as '' and 'pending', so this run must fail.
+    with pytest.raises(Exception, match="cannot convert"):
+        cleaning.retype_strict_job(spark, data_dir("odd"))
+    after = sorted(map(tuple, latest_version(spark, cleaning.STRICT_DELIVERIES_TABLE).collect()))
+    assert after == before and len(after) == 1
