@@ -107,3 +107,17 @@ def test_time_arithmetic_ignores_session_time_zone(spark):
         results.append(tuple(df.select(*exprs).first()))
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results == [(61, 12)] * 3  # 2021-03-14 is a Sunday: week 12 starts
+
+
+def test_cleaning_laws_on_odd_rows(spark):
+    from tavola.sources.tables import read_table
+    from tests.compare import data_dir
+
+    co = read_table(spark, data_dir("odd"), "customer_orders")
+    once = cleaning.clean_orders(co)
+    assert once.exceptAll(cleaning.clean_orders(once)).count() == 0
+    assert once.count() == co.count()
+    ro = read_table(spark, data_dir("odd"), "runner_orders")
+    fixed = cleaning.clean_deliveries_fixed(ro)
+    again = fixed.withColumn("cancellation", C.cancellation_or_null("cancellation"))
+    assert fixed.exceptAll(again).count() == 0 and fixed.count() == ro.count()
