@@ -10,21 +10,25 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 1024
 
 
-def tiles(rows: DataFrame, group: str, member: str, block: int = BLOCK) -> DataFrame:
+def tiles(rows: DataFrame, group: str, member: str, block: int = BLOCK, weight: Column | None = None) -> DataFrame:
     """``rows`` of groups with two or more of them, once for every tile they are in.
 
+    A block holds about ``block`` rows or, given the ``weight`` of each, about as
+    many as weigh that much.
     Adds ``tile`` (an array naming the two blocks compared) and ``side``: 0 for
     rows of the first block, 1 for the second, 2 if a block is compared with
     itself.  Every two rows of a group meet in exactly one tile.
     """
-    sizes = rows.groupBy(group).count().where(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / block).cast("int")
+    total = F.count("*") if weight is None else F.sum(weight)
+    sizes = (rows.groupBy(group).agg(F.count("*").alias("count"), total.alias("total"))
+             .where(F.col("count") > 1))
+    blocks = F.ceil(F.col("total") / block).cast("int")
     own = F.pmod(F.xxhash64(member), blocks).cast("int")
     parts = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.array(F.least("own", other), F.greatest("own", other)).alias("tile"),

@@ -35,6 +35,10 @@ SKETCH = 64
 # Sketches estimate a similarity to 0.05; only pairs six times that below are ruled out.
 LEAST_ESTIMATE = 0.5
 
+SKETCH_BLOCK = 8192  # sketches compared at once in a large bucket
+# Bytes of shingle sets compared at once in a large group, counting some for each set.
+SET_BLOCK, SET_BYTES = 16 << 20, 2048
+
 # A-Z to a-z, other ASCII characters but digits and letters to 0, a separator.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 0 for c in range(256))
 PIECE = 1 << 20
@@ -191,9 +195,14 @@ def exact_links(similarity: float):
         if not len(one) or not len(two):
             return
         sizes = np.array([len(s) for s in sets], np.float64)
-        common = _common([sets[i] for i in one], [sets[i] for i in two]).astype(np.float64)
-        left, right = np.nonzero(common >= similarity * (sizes[one][:, None] + sizes[two] - common) - 1e-9)
-        left, right = one[left], two[right]
+        lefts, rights = [], []
+        for start in range(0, len(one), 512):
+            part = one[start:start + 512]
+            common = _common([sets[i] for i in part], [sets[i] for i in two])
+            found = np.nonzero(common >= similarity * (sizes[part][:, None] + sizes[two] - common) - 1e-9)
+            lefts.append(part[found[0]])
+            rights.append(two[found[1]])
+        left, right = np.concatenate(lefts), np.concatenate(rights)
         if side[0] == 2:
             left, right = left[left < right], right[left < right]
         links = np.bincount(left, copies[right], len(node)) + np.bincount(right, copies[left], len(node))
@@ -234,14 +243,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         F.min("id").alias("node"), F.count("*").alias("copies"), F.min("sketch").alias("sketch"))
     buckets = candidate_buckets(classes, runs_needed(similarity, recall)).join(classes.select("node", "sketch"), "node")
     alike = connected_components(in_groups(
-        tiles(buckets, "bucket", "node"), ["bucket", "tile"], _sketch_links,
+        tiles(buckets, "bucket", "node", SKETCH_BLOCK), ["bucket", "tile"], _sketch_links,
         f"node {classes.schema['node'].dataType.simpleString()}, other {classes.schema['node'].dataType.simpleString()}"))
     members = alike.unionAll(alike.select(F.col("component").alias("node"), "component").distinct())
 
     bodies = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).join(
         members.join(classes.select("node", "copies"), "node"), "node")
     sets = with_shingles(bodies, "node", "text")
-    found = in_groups(tiles(sets, "component", "node"), ["component", "tile"], exact_links(similarity),
+    sets = tiles(sets, "component", "node", SET_BLOCK, F.length("shingles") + SET_BYTES)
+    found = in_groups(sets, ["component", "tile"], exact_links(similarity),
                       f"node {classes.schema['node'].dataType.simpleString()}, "
                       f"other {classes.schema['node'].dataType.simpleString()}, links long").checkpoint()
 
