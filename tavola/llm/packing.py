@@ -28,38 +28,57 @@ PIECE = 1024  # longest piece of what remains of a document after full windows
 GROUP = 256  # windows divided at once
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 # Python splits at these, tokenizers don't count them as white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
-class WordTokenizer:
-    """Token ids of texts, for tokenizers that never join characters across white space.
+class WordTokenizer(dict):
+    """Token ids of texts, for byte-level tokenizers that never join characters across white space.
 
-    Each distinct word is tokenized once and kept; ids are 4-byte little-endian numbers.
+    Maps each word to its ids, as 4-byte little-endian numbers, and works them out
+    when a word is first seen.  Usual words are split here as the tokenizer's
+    own pattern would, so that their parts are shared between words too; others go
+    through the whole tokenizer.
     """
 
+    # Printable ASCII and Latin letters with a plain lower case, that no normalization changes.
+    usual = re.compile("[!-~À-ÖØ-öø-įı-ňŊ-ž]+")
+    part = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ž]+|[0-9]|[^a-z0-9ß-öø-ž]+")
+
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.parts: dict[str, bytes] = {}
+        # Stands each character for the ones that byte-level tokenizers write for its bytes.
+        written = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {c: written.pre_tokenize_str(chr(c))[0][0] for c in range(161, 383)}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _part(self, part: str) -> bytes:
+        found = self.parts.get(part)
+        if found is None:
+            written = part if part.isascii() else part.translate(self.letters)
+            found = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(written)])
+            self.parts[part] = found
+        return found
+
+    def __missing__(self, word: str) -> bytes:
+        if self.usual.fullmatch(word) and "<|" not in word:
+            ids = b"".join(map(self._part, self.part.findall(word.lower())))
+        else:
+            ids = self._whole(word)
+        self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        if SEPARATORS.search(text):
-            return self._encoded([text])[0]
-        words = text.split()
-        new = list(set(words).difference(self.words))
-        if new:
-            if len(self.words) > CACHED_WORDS:
-                self.words = {}
-                new = list(set(words))
-            self.words.update(zip(new, self._encoded(new)))
-        return b"".join(map(self.words.__getitem__, words))
+        if len(self) + len(self.parts) > CACHED_WORDS:
+            self.clear()
+            self.parts.clear()
+        return self._whole(text) if SEPARATORS.search(text) else b"".join(map(self.__getitem__, text.split()))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}  # one per path and worker process
@@ -123,8 +142,9 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
     Repeated rows are packed each time.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _tokenizers.setdefault(tokenizer, None) or WordTokenizer(tokenizer)
-        _tokenizers[tokenizer] = words
+        words = _tokenizers.get(tokenizer)
+        if words is None:
+            words = _tokenizers[tokenizer] = WordTokenizer(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         number = TaskContext.get().partitionId() << 40
         held: list[tuple] = []

@@ -20,6 +20,7 @@ def plain():
 def test_word_cache_gives_the_tokenizers_ids(plain, spark, data_root):
     texts = [r["text"] or "" for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()]
     texts += ["it's I'M  ＡＢ é　x\u0085y", "a\x1cb", "<|endoftext|> a<|startoftext|>b", "Σας ΣΑΣ İ ŉ", " ", ""]
+    texts.append(" ".join(f"{chr(c)}a{chr(c)} B{chr(c)}1" for c in range(33, 0x2100)))
     own = P.WordTokenizer(P.default_tokenizer())
     for text in texts:
         assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
