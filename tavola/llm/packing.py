@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 CAPACITY = 4096
 PIECE = 1024  # longest piece of what remains of a document after full windows
-GROUP = 256  # windows divided at once
+GROUP = 128  # windows divided at once
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 600_000
