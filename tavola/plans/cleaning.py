@@ -27,8 +27,7 @@ from tavola.functions.cleaning import (
     typed_deliveries,
 )
 from tavola.functions.lists import raw_tokens
-from tavola.operators.lookup import small_lookup
-from tavola.sources.store import publish_bucketed_version, publish_version
+from tavola.sources.store import publish_version
 from tavola.sources.tables import RAW_SCHEMAS, read_table, read_tables
 
 CLEAN_ORDERS_TABLE = "customer_orders_clean"
@@ -40,13 +39,6 @@ AUDIT_TABLE = "delivery_type_audit"
 MODIFIER_PAIRS_VIEW = "modifier_pairs"
 
 
-def _publish_by_order(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Publish a cleaned table bucketed by order_id, so cleaned orders and
-    cleaned deliveries join without a shuffle (one bucket per shuffle
-    partition of the session)."""
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return publish_bucketed_version(spark, df, name, buckets, "order_id")
-
 # SQL fragments over the raw tables, shared by the checks of many jobs.
 CLEAN_ORDERS_CTE = """
 co_clean AS (
@@ -109,7 +101,7 @@ CUSTOMER_ORDERS_CLEAN_SQL = f"WITH {CLEAN_ORDERS_CTE} SELECT * FROM co_clean"
 
 def clean_orders_job(spark: SparkSession, root: str) -> DataFrame:
     """Clean customer_orders and store it as a new version of the clean table."""
-    return _publish_by_order(spark, clean_orders(read_table(spark, root, "customer_orders")),
+    return publish_version(spark, clean_orders(read_table(spark, root, "customer_orders")),
                              CLEAN_ORDERS_TABLE)
 
 
@@ -130,12 +122,12 @@ DELIVERIES_CLEAN_FIXED_SQL = f"WITH {FIXED_DELIVERIES_CTE} SELECT * FROM ro_fixe
 
 
 def clean_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
-    return _publish_by_order(spark, clean_deliveries(read_table(spark, root, "runner_orders")),
+    return publish_version(spark, clean_deliveries(read_table(spark, root, "runner_orders")),
                              CLEAN_DELIVERIES_TABLE)
 
 
 def clean_deliveries_fixed_job(spark: SparkSession, root: str) -> DataFrame:
-    return _publish_by_order(spark, clean_deliveries_fixed(read_table(spark, root, "runner_orders")),
+    return publish_version(spark, clean_deliveries_fixed(read_table(spark, root, "runner_orders")),
                              FIXED_DELIVERIES_TABLE)
 
 
@@ -318,11 +310,37 @@ def type_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return type_audit(dict(zip(AUDITED_TABLES, read_tables(spark, root, *AUDITED_TABLES))))
 
 
+UNREADABLE = "SELECT '{0}' AS column_name, {0} AS raw_value, CAST(count(*) AS BIGINT) AS value_rows FROM runner_orders WHERE lower({0}) <> 'null' AND NOT coalesce({1}, false) GROUP BY {0}"
+UNREADABLE_VALUES_SQL = "\nUNION ALL\n".join([
+    UNREADABLE.format("pickup_time", "regexp_matches(pickup_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')"
+                      " AND try_strptime(pickup_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL"),
+    UNREADABLE.format("distance", "regexp_matches(regexp_replace(distance, '(?i)km$', ''), '^ *[+-]?[0-9]+(\\.[0-9]+)? *$')"),
+    UNREADABLE.format("duration", "regexp_matches(regexp_replace(duration, '(?i)(minutes|minute|mins)$', ''), '^ *[+-]?[0-9]+ *$')"
+                      " AND TRY_CAST(trim(regexp_replace(duration, '(?i)(minutes|minute|mins)$', '')) AS INTEGER) IS NOT NULL"),
+])
+
+
+def unreadable_values(ro: DataFrame) -> DataFrame:
+    """Each raw pickup time, distance and duration that is present but can't be read,
+    with its number of rows; empty exactly when the strict retype succeeds."""
+    read = {"pickup_time": read_timestamp("pickup_time"), "distance": distance_km("distance"),
+            "duration": duration_minutes("duration")}
+    values = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"),
+                                value.isNull().alias("bad")) for name, value in read.items()])
+    return (ro.select(F.explode(values).alias("v")).select("v.*")
+            .where("bad and raw_value is not null and lower(raw_value) <> 'null'")
+            .groupBy("column_name", "raw_value").agg(F.count("*").alias("value_rows")))
+
+
+def unreadable_values_job(spark: SparkSession, root: str) -> DataFrame:
+    return unreadable_values(read_table(spark, root, "runner_orders"))
+
+
 # -- wide detail ------------------------------------------------------------
 
 def order_detail(co_clean: DataFrame, pn: DataFrame, ro_clean: DataFrame) -> DataFrame:
     """One wide row per matching (pizza, name, delivery row); keys kept once."""
-    return (co_clean.join(small_lookup(pn), "pizza_id", "inner")
+    return (co_clean.join(pn, "pizza_id", "inner")
             .join(ro_clean, "order_id", "inner")
             .select("order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time",
                     "pizza_name", "runner_id", "pickup_time", "distance", "duration",
@@ -355,8 +373,8 @@ def cleaning_run(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = dict(zip(AUDITED_TABLES, read_tables(spark, root, *AUDITED_TABLES)))
     publish_version(spark, type_audit(raw), AUDIT_TABLE)
-    orders = _publish_by_order(spark, clean_orders(raw["customer_orders"]), CLEAN_ORDERS_TABLE)
-    deliveries = _publish_by_order(spark, clean_deliveries(raw["runner_orders"]),
+    orders = publish_version(spark, clean_orders(raw["customer_orders"]), CLEAN_ORDERS_TABLE)
+    deliveries = publish_version(spark, clean_deliveries(raw["runner_orders"]),
                                    CLEAN_DELIVERIES_TABLE)
     publish_version(spark, split_recipes(raw["pizza_recipes"]), RECIPES_TABLE)
     for name in ("runners", "pizza_names", "pizza_toppings"):

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tavola.functions.cleaning import folded
 from tavola.functions.dates import sunday_week
 from tavola.functions.numbers import rounded_ratio, sql_rounded_ratio
-from tavola.operators.lookup import small_lookup
 from tavola.operators.relational import (
     earliest_join_dates,
     rank_by_counting,
@@ -43,7 +42,7 @@ def _tables(spark, root, *names):
 
 def matched_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Sales joined to the menu; sales of unknown or null products drop out."""
-    return sales.join(small_lookup(menu), "product_id", "inner")
+    return sales.join(menu, "product_id", "inner")
 
 
 def member_sales(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -443,7 +442,7 @@ def member_rank_job(spark: SparkSession, root: str) -> DataFrame:
 
 def loyalty_summary(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """One profile row per customer: spend, visit days, points and join date."""
-    rows = sales.join(small_lookup(menu), "product_id", "left")
+    rows = sales.join(menu, "product_id", "left")
     profile = rows.groupBy("customer_id").agg(
         F.coalesce(F.sum(F.col("price").cast("bigint")), F.lit(0)).alias("total_spend"),
         F.count_distinct("order_date").alias("visit_days"),
@@ -543,7 +542,7 @@ def value_segments(sales: DataFrame, menu: DataFrame, accuracy: int = SEGMENT_AC
     into a single row), so no task holds every customer.  Scores run 1 to 4,
     4 being best (recent, frequent, high spend); rfm joins the three scores.
     """
-    rows = sales.join(small_lookup(menu), "product_id", "left")
+    rows = sales.join(menu, "product_id", "left")
     latest = sales.agg(F.max("order_date").alias("_latest"))
     per_customer = rows.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"),

@@ -18,7 +18,6 @@ from tavola.functions.cleaning import (
     read_timestamp,
 )
 from tavola.functions.dates import weekday_sunday_first
-from tavola.operators.lookup import small_lookup
 from tavola.plans.cleaning import CLEAN_ORDERS_CTE
 from tavola.sources.tables import read_tables
 
@@ -117,7 +116,7 @@ def successful_by_runner_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _by_type(co: DataFrame, pn: DataFrame, orders: DataFrame) -> DataFrame:
     return (co.join(orders, "order_id", "left_semi")
-            .join(small_lookup(pn), "pizza_id", "inner")
+            .join(pn, "pizza_id", "inner")
             .groupBy("pizza_name").agg(F.count(F.lit(1)).alias("pizza_count_type"))
             .select("pizza_count_type", "pizza_name"))
 
@@ -156,7 +155,7 @@ def delivered_by_type_fixed_job(spark: SparkSession, root: str) -> DataFrame:
 
 def by_customer_type(co: DataFrame, pn: DataFrame) -> DataFrame:
     """Pizzas per customer and pizza name, sorted by customer (nulls first)."""
-    return (co.join(small_lookup(pn), "pizza_id", "inner")
+    return (co.join(pn, "pizza_id", "inner")
             .groupBy("customer_id", "pizza_name")
             .agg(F.count(F.lit(1)).alias("pizza_count_type"))
             .orderBy(F.col("customer_id").asc_nulls_first()))
@@ -175,7 +174,7 @@ def by_customer_type_job(spark: SparkSession, root: str) -> DataFrame:
 
 def max_items(co: DataFrame, pn: DataFrame) -> DataFrame:
     """Largest order in named pizzas, cancelled orders included."""
-    sizes = (co.join(small_lookup(pn), "pizza_id", "inner").groupBy("order_id")
+    sizes = (co.join(pn, "pizza_id", "inner").groupBy("order_id")
              .agg(F.count(F.lit(1)).alias("n")))
     return sizes.agg(F.max("n").alias("max_order_count"))
 

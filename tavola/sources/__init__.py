@@ -3,7 +3,6 @@
 from tavola.sources.tables import RAW_SCHEMAS, read_table, read_tables
 from tavola.sources.store import (
     latest_version,
-    publish_bucketed_version,
     publish_version,
     shared_root,
     write_table,
@@ -16,6 +15,5 @@ __all__ = [
     "shared_root",
     "write_table",
     "publish_version",
-    "publish_bucketed_version",
     "latest_version",
 ]

@@ -52,25 +52,6 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def publish_bucketed_version(spark: SparkSession, df: DataFrame, name: str, buckets: int,
-                             key: str, root: str | None = None) -> DataFrame:
-    """Write ``df`` bucketed by ``key`` as a new version and switch ``name`` to it.
-
-    Each version is its own catalog table, bucketed and sorted by ``key`` in
-    ``buckets`` files; ``name`` is a view that is replaced in one catalog step
-    once the version is complete.  Tables published with the same key and
-    bucket count join on that key without a shuffle.  Rows are hash
-    partitioned by the key first, so every bucket is a single file.
-    """
-    version = new_version_id()
-    path = f"{table_folder(spark, name, root)}/{version}"
-    version_table = f"{name}__{version.replace('-', '_')}"
-    (df.repartition(buckets, key).write.mode("errorifexists")
-     .bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(version_table))
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM {_quote(version_table)}")
-    return spark.table(name)
-
-
 def publish_version(spark: SparkSession, df: DataFrame, name: str,
                     root: str | None = None,
                     partition_by: list[str] | None = None) -> DataFrame:

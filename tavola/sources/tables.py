@@ -66,38 +66,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Growing tables whose text columns need per-row parsing (modifier lists,
-# units, times); simple fact tables gain nothing from spreading.
-PARSED_TABLES = {"customer_orders", "runner_orders"}
-# Below this many splits an input counts as small enough to spread.
-FEW_SPLITS = 16
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` with the table's declared schema.
-
-    A feed table that yields only a handful of splits (a small file with one
-    large row group, say) is spread round-robin over the cores, so its
-    per-row text parsing does not run in one task.  Such an input is small,
-    so the extra shuffle is cheap; larger inputs, which already arrive in
-    many splits, are left alone.  Column pruning and filter pushdown still
-    reach the scan either way.
-    """
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
-    if name in PARSED_TABLES:
-        splits_and_cores = _splits_and_cores(spark, df)
-        if splits_and_cores and splits_and_cores[0] < min(splits_and_cores[1], FEW_SPLITS):
-            df = df.repartition(splits_and_cores[1])
-    return df
-
-
-def _splits_and_cores(spark: SparkSession, df: DataFrame) -> tuple[int, int] | None:
-    """Input splits of a scan and the cluster's cores, or None where the
-    session does not expose them (a Spark Connect client, say)."""
-    try:
-        return df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-    except Exception:
-        return None
+    """Read ``<root>/<name>.parquet``, a file or a folder, with the table's declared schema."""
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -106,14 +77,12 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the files of one table under ``root`` as a stream.
+    """Read one table under ``root`` as a stream.
 
-    The stream source watches the folder and picks up every new file whose
-    name matches the table, so producers can keep adding ``<name>*.parquet``
-    files; the declared schema is required for streams anyway.
+    Picks up every new file ``<name>*.parquet`` and every new part file of folders
+    with such names; streams need the declared schema anyway.
     """
-    reader = (spark.readStream.schema(RAW_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")

@@ -187,7 +187,8 @@ def hourly_windows_stream(spark: SparkSession, source: str, folder: str,
                          f"{folder}/increments/pizzas", batch_id)
 
     first_seen = (rows.withColumn("_event", event_time("window_start"))
-                  .withWatermark("_event", lateness)
+                  # Events are hour starts, and rows at the watermark are dropped.
+                  .withWatermark("_event", f"{lateness} 1 hour")
                   .dropDuplicates(["order_id", "_event"]))
 
     def orders(batch: DataFrame, batch_id: int) -> None:

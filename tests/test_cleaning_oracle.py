@@ -12,6 +12,7 @@ CASES = [
     (C.split_recipes_job, C.RECIPES_SPLIT_SQL),
     (C.modifier_pairs_job, C.MODIFIER_PAIRS_SQL),
     (C.type_audit_job, C.TYPE_AUDIT_SQL),
+    (C.unreadable_values_job, C.UNREADABLE_VALUES_SQL),
     (C.order_detail_job, C.ORDER_DETAIL_SQL),
     (C.cleaning_run, C.DELIVERIES_CLEAN_SQL),
 ]

@@ -137,6 +137,6 @@ def test_pricing_and_ratings(seed):
     assert sum(r.ratings is None for r in rated) == 7
     assert [r.ratings for r in ratings.by_duration_fixed(ro).orderBy("order_id").collect()] == \
         [1, 1, 2, 1, 3, 1, 3, 4]
-    report = ratings.delivery_report(co, ro)
-    assert report.count() == 52 and one(report.select("total_pizzas").distinct()) == 52
+    report = ratings.delivery_report_counts(co, ro)
+    assert sum(r.copies for r in report.collect()) == 52 and one(report.select("total_pizzas").distinct()) == 52
     assert ratings.delivery_report_fixed(co, ro).count() == 8

@@ -62,11 +62,3 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(map(tuple, reports.reorder_intervals(co.coalesce(1)).collect()), key=repr)
     many = sorted(map(tuple, reports.reorder_intervals(co.repartition(11)).collect()), key=repr)
     assert one == many
-
-
-def test_lookup_check_is_bounded(spark):
-    from tavola.operators.lookup import fits, small_lookup
-    big = spark.range(0, 1_000_000, numPartitions=50)
-    assert fits(big, 1_000_000) and not fits(big, 999_999) and not fits(big, 10)
-    assert small_lookup(big, 10) is big
-    assert small_lookup(big, 1_000_000) is not big

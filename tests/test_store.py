@@ -28,28 +28,6 @@ def test_failed_write_keeps_the_old_version(spark):
     assert [tuple(r) for r in latest_version(spark, "store_check").collect()] == [(4, "d")]
 
 
-def test_cleaned_tables_join_on_order_without_a_shuffle(spark):
-    import contextlib
-    import io
-
-    from tavola.plans import cleaning
-    from tests.compare import data_dir
-
-    root = data_dir("odd")
-    orders = cleaning.clean_orders_job(spark, root)
-    deliveries = cleaning.clean_deliveries_fixed_job(spark, root)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            orders.join(deliveries, "order_id").explain()
-        plan = out.getvalue()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in plan and "Exchange" not in plan
-    assert "Bucketed: true" in plan
-
-
 def test_failed_strict_retype_leaves_the_published_table(spark):
     from tavola.plans import cleaning
     from tavola.sources.tables import RAW_SCHEMAS

@@ -73,6 +73,25 @@ def test_hourly_windows_single_batch_on_odd_rows(spark, source_dir):
     assert_same(S.orders_hourly_stream_job(spark, source_dir), S.HOURLY_WINDOWS_SQL, data_dir("odd"))
 
 
+@pytest.mark.parametrize("job,table", [
+    (S.orders_stream_ingest_job, "customer_orders"), (S.orders_hourly_stream_job, "customer_orders"),
+    (S.deliveries_upsert_job, "runner_orders"), (S.deliveries_daily_stream_job, "runner_orders")])
+def test_reads_folders_of_part_files(spark, source_dir, job, table):
+    rows = read_table(spark, data_dir("sf0.001"), table)
+    rows.repartition(3).write.parquet(os.path.join(source_dir, f"{table}.parquet"))
+    assert job(spark, source_dir).count() > 0
+
+
+def test_orders_just_under_three_days_late_count(spark, source_dir):
+    # Orders made up for this test: the last file's one is 2 days, 23 hours and 35 minutes late.
+    for i, times in enumerate([["2022-01-10 10:05:00"], ["2022-01-10 10:59:00"], ["2022-01-07 11:24:00"]]):
+        rows = spark.createDataFrame([(i, t) for t in times], "order_id long, t string").selectExpr(
+            "order_id", "1L customer_id", "1L pizza_id", "'' exclusions", "'' extras", "t::timestamp_ntz order_time")
+        rows.write.parquet(os.path.join(source_dir, f"customer_orders-{i}.parquet"))
+        found = S.orders_hourly_stream_job(spark, source_dir)
+    assert sorted((r["pizzas"], r["orders"]) for r in found.collect()) == [(1, 1), (2, 2)]
+
+
 def test_daily_deliveries_never_count_resends_twice(spark, source_dir):
     first, again = _run_in_two_steps(spark, "runner_orders", source_dir, S.deliveries_daily_stream_job)
     assert_same(first, S.DAILY_DELIVERIES_SQL, data_dir("odd"))
