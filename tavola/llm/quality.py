@@ -12,7 +12,7 @@ A document is acceptable if it is labelled as of good quality and not toxic.
 from __future__ import annotations
 
 from pyspark.ml import Model, Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,7 +107,7 @@ def fit(labelled: DataFrame, unlabelled: DataFrame, rounds: int = ROUNDS) -> Qua
         return None
     learners = [LogisticRegression(featuresCol="words", regParam=0.001, elasticNetParam=1.0, maxIter=50,
                                    standardization=False),
-                GBTClassifier(featuresCol="metadata", maxIter=15, maxDepth=4, seed=SEED)]
+                RandomForestClassifier(featuresCol="metadata", numTrees=30, maxDepth=7, seed=SEED)]
     lessons = [known, known]
     for turn in range(rounds + 1):
         views = [learner.fit(lesson) for learner, lesson in zip(learners, lessons)]
