@@ -26,6 +26,7 @@ SURE = 0.98
 HELD_OUT = 4  # one in so many labelled documents serves to weigh the views
 ACCEPTED = 0.5
 SEED = 3
+PARTS = 4  # partitions of the bounded sample; each step of a fit gathers one vector from each
 
 SHAPE = ["length", "upper", "symbols", "digits", "lines", "variety", "word_length"]
 
@@ -107,12 +108,12 @@ def fit(labelled: DataFrame, unlabelled: DataFrame, rounds: int = ROUNDS) -> Qua
         return None
     learners = [LogisticRegression(featuresCol="words", regParam=0.001, elasticNetParam=1.0, maxIter=50,
                                    standardization=False),
-                RandomForestClassifier(featuresCol="metadata", numTrees=30, maxDepth=7, seed=SEED)]
+                RandomForestClassifier(featuresCol="metadata", numTrees=20, maxDepth=5, seed=SEED)]
     lessons = [known, known]
     for turn in range(rounds + 1):
         views = [learner.fit(lesson) for learner, lesson in zip(learners, lessons)]
         if turn < rounds:  # each learns from what the other is sure of
-            lessons = [known.unionAll(_sure(unlabelled, view)) for view in reversed(views)]
+            lessons = [known.unionAll(_sure(unlabelled, view)).coalesce(PARTS) for view in reversed(views)]
     model = QualityModel(views, None)
     if held.select("label").distinct().count() == 2:
         scored = VectorAssembler(inputCols=["words_odds", "metadata_odds"], outputCol="odds").transform(model.score(held))
@@ -146,7 +147,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, text_rows: int = LABELLE
     pipeline = prepared.fit(columns)
     sample = pipeline.transform(columns).select(
         "words", "metadata", "label",
-        (F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0).alias("held_out")).checkpoint()
+        (F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0).alias("held_out")).repartition(PARTS).checkpoint()
     model = fit(sample.where("label is not null"), sample.where("label is null"))
     if model is None:
         return accept_all
