@@ -11,7 +11,7 @@ A document is acceptable if it is labelled as of good quality and not toxic.
 
 from __future__ import annotations
 
-from pyspark.ml import Model, Pipeline
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 LABELLED = 20_000
 UNLABELLED = 10_000
 ROUNDS = 2
+ITERATIONS = 20  # held-out accuracy rises no further after these
 SURE = 0.98
 HELD_OUT = 4  # one in so many labelled documents serves to weigh the views
 ACCEPTED = 0.5
@@ -53,15 +54,14 @@ def with_metadata(docs: DataFrame) -> DataFrame:
             }).drop("_words"))
 
 
-def features() -> list:
-    """Stages that make the features of both views: ``words`` and ``metadata``."""
-    return [
+def features() -> PipelineModel:
+    """Makes ``seen``, which words a text has, and ``metadata``."""
+    return PipelineModel([
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+", gaps=False),
         HashingTF(inputCol="tokens", outputCol="seen", numFeatures=1 << 17, binary=True),
-        IDF(inputCol="seen", outputCol="words", minDocFreq=3),
         FeatureHasher(inputCols=["lang", "source"], outputCol="names", numFeatures=64),
         VectorAssembler(inputCols=[*SHAPE, "names"], outputCol="metadata"),
-    ]
+    ])
 
 
 def _sure(frame: DataFrame, model: Model) -> DataFrame:
@@ -106,7 +106,7 @@ def fit(labelled: DataFrame, unlabelled: DataFrame, rounds: int = ROUNDS) -> Qua
     known, held = labelled.where("not held_out").select("words", "metadata", "label"), labelled.where("held_out")
     if known.select("label").distinct().count() < 2:
         return None
-    learners = [LogisticRegression(featuresCol="words", regParam=0.001, elasticNetParam=1.0, maxIter=50,
+    learners = [LogisticRegression(featuresCol="words", regParam=0.001, elasticNetParam=1.0, maxIter=ITERATIONS,
                                    standardization=False),
                 RandomForestClassifier(featuresCol="metadata", numTrees=20, maxDepth=5, seed=SEED)]
     lessons = [known, known]
@@ -130,7 +130,6 @@ def score_documents(docs: DataFrame, labels: DataFrame, text_rows: int = LABELLE
     documents, chosen by a hash of their id; every document is scored.
     Without labels of both kinds all documents are accepted with score 1.
     """
-    prepared = Pipeline(stages=features())
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     marked = (labels.where("doc_id is not null and quality is not null and toxic is not null")
               .groupBy("doc_id").agg(F.min(good).cast("double").alias("label")))
@@ -144,15 +143,16 @@ def score_documents(docs: DataFrame, labels: DataFrame, text_rows: int = LABELLE
         F.when(F.col("label").isNotNull(), chosen < text_rows / max(n_labels, 1)).otherwise(
             chosen < pool_rows / max(n_docs, 1)))
     columns = with_metadata(sample.select("doc_id", "text", "lang", "source", "label"))
-    pipeline = prepared.fit(columns)
-    sample = pipeline.transform(columns).select(
-        "words", "metadata", "label",
+    sample = features().transform(columns).select(
+        "seen", "metadata", "label",
         (F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0).alias("held_out")).repartition(PARTS).checkpoint()
+    rarity = IDF(inputCol="seen", outputCol="words", minDocFreq=3).fit(sample)
+    sample = rarity.transform(sample)
     model = fit(sample.where("label is not null"), sample.where("label is null"))
     if model is None:
         return accept_all
     whole = with_metadata(docs.select(F.struct(*docs.columns).alias("_doc"), "text", "lang", "source"))
-    return model.score(pipeline.transform(whole)).select("_doc.*", "score", (F.col("score") >= ACCEPTED).alias("accepted"))
+    return model.score(rarity.transform(features().transform(whole))).select("_doc.*", "score", (F.col("score") >= ACCEPTED).alias("accepted"))
 
 
 def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
