@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, RegexTokenizer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 LABELLED = 20_000
 UNLABELLED = 10_000
 ROUNDS = 2
+MIN_DOCS = 3  # words of fewer documents of the sample are passed over
 ITERATIONS = 20  # held-out accuracy rises no further after these
 SURE = 0.98
 HELD_OUT = 4  # one in so many labelled documents serves to weigh the views
@@ -64,6 +65,13 @@ def features() -> PipelineModel:
     ])
 
 
+def word_weights(sample: DataFrame) -> PipelineModel:
+    """Makes ``words`` of ``seen``: rarer words weigh more, and only those common enough in ``sample`` keep a column."""
+    rarity = IDF(inputCol="seen", outputCol="weighted", minDocFreq=MIN_DOCS).fit(sample)
+    common = [column for column, docs in enumerate(rarity.docFreq) if docs >= MIN_DOCS]
+    return PipelineModel([rarity, VectorSlicer(inputCol="weighted", outputCol="words", indices=common or [0])])
+
+
 def _sure(frame: DataFrame, model: Model) -> DataFrame:
     """Rows on which ``model`` is sure, labelled by it."""
     chance = F.get(vector_to_array("probability"), F.lit(1))
@@ -146,13 +154,15 @@ def score_documents(docs: DataFrame, labels: DataFrame, text_rows: int = LABELLE
     sample = features().transform(columns).select(
         "seen", "metadata", "label",
         (F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0).alias("held_out")).repartition(PARTS).checkpoint()
-    rarity = IDF(inputCol="seen", outputCol="words", minDocFreq=3).fit(sample)
-    sample = rarity.transform(sample)
+    weigher = word_weights(sample)
+    # Stored again, so that the many short jobs of a fit don't each carry the weights.
+    sample = weigher.transform(sample).select("words", "metadata", "label", "held_out").checkpoint()
     model = fit(sample.where("label is not null"), sample.where("label is null"))
     if model is None:
         return accept_all
     whole = with_metadata(docs.select(F.struct(*docs.columns).alias("_doc"), "text", "lang", "source"))
-    return model.score(rarity.transform(features().transform(whole))).select("_doc.*", "score", (F.col("score") >= ACCEPTED).alias("accepted"))
+    return model.score(weigher.transform(features().transform(whole))).select(
+        "_doc.*", "score", (F.col("score") >= ACCEPTED).alias("accepted"))
 
 
 def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
