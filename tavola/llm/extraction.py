@@ -1,13 +1,18 @@
 """Main text of web pages, by what a site's pages have in common.
 
 The pages of a host are merged into a style tree: a node is a chain of elements
-with their classes, and keeps how often each layout (its children) and each
-content occurred.  Menus, notices and adverts repeat over pages, so the
-entropy of both is low; articles differ.  Each page then loses the branches
-whose importance is low for its host.
-
-What an element says of itself counts as well: a ``nav`` or a ``class="sidebar"`` starts
-with low importance, an ``article`` is never cut.
+with their classes, and keeps on how many pages each content occurred.  Menus,
+notices and adverts repeat over pages, so they carry little information;
+articles differ.  The information of a content is its surprisal, whose mean over the
+pages is the node's entropy: a notice that sometimes gives way to real text is told from it.
+
+A branch is as important as its most important descendant.  So each container is
+judged by the text it holds itself, and a frame that is the same on all pages
+takes nothing with it.
+
+What an element says of itself shifts this: a ``nav`` or a ``class="sidebar"`` needs to
+hold most of a page's text to be judged like others, and the text that an ``article``
+holds itself always stays.
 """
 
 from __future__ import annotations
@@ -17,11 +22,13 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 LEAST_IMPORTANCE = 0.3
+LEAST_PAGES = 3  # two pages with the same text may be copies of each other
+MUCH_TEXT = 500  # characters; a branch with these and half of its page's text is no mere menu or notice
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>"
@@ -43,28 +50,35 @@ NOT_CONTENT_NAMES = {
     "comments", "cookie", "cookies", "consent", "notice", "newsletter", "subscribe", "signup", "login", "share",
     "sharing", "social", "related", "popup", "modal", "pagination", "pager", "toolbar", "widget", "search",
     "disqus", "replies", "complementary", "contentinfo"}
+CONTENT_NAMES = {"content", "main", "article", "post", "story", "entry"}
+# Names that tell what is beside an element, such as ``has-sidebar``.
+BESIDE = re.compile(r"\b(?:has|with|without|no)[-_]+[a-z]+")
 
 
 class Branch:
     """A container element of one page."""
 
     def __init__(self, tag: str, names: str, parent: Branch | None) -> None:
-        words = set(re.split(r"[^a-z]+", names.lower())) if names else set()
-        self.tag = tag
+        words = set(re.split(r"[^a-z]+", BESIDE.sub("", names.lower()))) if names else set()
+        self.tag, self.parent = tag, parent
         self.path = xxh3_64_intdigest(f"{parent.path if parent else 0}/{tag}.{names}") >> 1
         self.inside_content = bool(parent) and (parent.inside_content or parent.tag in CONTENT)
-        named = tag in NEVER_CONTENT or bool(words & NOT_CONTENT_NAMES) or (tag == "header" and not self.inside_content)
+        named = (tag in NEVER_CONTENT or bool(words & NOT_CONTENT_NAMES and not words & CONTENT_NAMES)
+                 or (tag == "header" and not self.inside_content))
         self.doubtful = named and tag not in ("html", "body")
-        self.within = [*(parent.within if parent else ()), self.path]
-        self.cut = self.doubtful or bool(parent) and parent.cut
-        self.children: list[str] = []
+        self.cut = False
+        self.size = 0  # characters of text in the whole branch
         self.texts: list[str] = []
 
+    def content(self) -> int:
+        """A number for the node and the text that it holds itself."""
+        return xxh3_64_intdigest("\n".join(self.texts), self.path) >> 1
+
 
 def blocks(page: str) -> tuple[list[tuple[Branch, str]], list[Branch]]:
-    """Blocks of text in page order, each with its branch, and all branches."""
+    """Blocks of text in page order, each with its branch, and all branches, parents first."""
     root = Branch("", "", None)
-    stack, found, branches, parts = [root], [], [], []
+    stack, found, branches, parts = [root], [], [root], []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -82,7 +96,6 @@ def blocks(page: str) -> tuple[list[tuple[Branch, str]], list[Branch]]:
             end_block()
             if not match[2]:
                 names = " ".join(next(filter(None, n), "") for n in NAMES.findall(match[4])) if match[4] else ""
-                stack[-1].children.append(tag)
                 stack.append(Branch(tag, re.sub(r"\d+", "0", names), stack[-1]))
                 branches.append(stack[-1])
             elif any(b.tag == tag for b in stack):
@@ -90,10 +103,14 @@ def blocks(page: str) -> tuple[list[tuple[Branch, str]], list[Branch]]:
                     pass
         elif tag in BLOCKS:
             end_block()
-            if not match[2]:
-                stack[-1].children.append(tag)
     parts.append(page[at:])
     end_block()
+    for b in reversed(branches):
+        b.size += sum(map(len, b.texts))
+        if b.parent:
+            b.parent.size += b.size
+    for b in branches[1:]:
+        b.cut = b.parent.cut or b.doubtful and (b.size < MUCH_TEXT or 2 * b.size < root.size)
     return found, branches
 
 
@@ -102,41 +119,41 @@ def _host(url: str | None) -> str:
 
 
 def page_nodes(pages: DataFrame) -> DataFrame:
-    """Each page's part of its host's style tree: (``host``, ``path``, ``layout``, ``content``).
+    """Each page's part of its host's style tree: (``host``, ``path``, ``content``, ``page``).
 
-    Branches inside an article or one already doubtful are left out, as nothing hangs on them.
+    Every container with text of its own has a row for it, and each path one with a null
+    content.  ``page`` is the same for pages with the same text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            hosts, paths, contents, ids = [], [], [], []
             for url, page in zip(batch["url"].to_pylist(), batch["html"]):
-                for b in blocks(page.as_py())[1]:
-                    if not (b.inside_content or b.tag in CONTENT or b.tag in ("html", "body") or b.cut):
-                        rows.append((_host(url), b.path, xxh3_64_intdigest(" ".join(b.children)) >> 1,
-                                     xxh3_64_intdigest("\n".join(b.texts)) >> 1))
-            yield pa.RecordBatch.from_pylist([dict(zip(("host", "path", "layout", "content"), r)) for r in rows], schema)
+                found = {(b.path, b.content()) for b in blocks(page.as_py())[1] if b.texts}
+                whole = xxh3_64_intdigest(repr(sorted(found))) >> 1
+                rows = [*found, *((path, None) for path in {path for path, _ in found})]
+                hosts += [_host(url)] * len(rows)
+                paths += [path for path, _ in rows]
+                contents += [content for _, content in rows]
+                ids += [whole] * len(rows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), *(pa.array(c, pa.int64()) for c in (paths, contents, ids))],
+                ["host", "path", "content", "page"])
 
-    schema = pa.schema([("host", pa.string()), *((c, pa.int64()) for c in ("path", "layout", "content"))])
     return pages.where("html is not null").select("url", "html").mapInArrow(
-        run, "host string, path long, layout long, content long")
+        run, "host string, path long, content long, page long")
 
 
-def node_importance(nodes: DataFrame) -> DataFrame:
-    """(``host``, ``path``, ``importance``) from 0, the same on all pages, to 1, never twice the same.
+def repeated_contents(nodes: DataFrame) -> DataFrame:
+    """(``host``, ``content``, ``importance``) of what several pages have in the same place.
 
-    The importance of a kind of value is its entropy, to the base of the number of
-    occurrences; a node has that of its layout or its content, whichever is
-    higher.  A node that occurs once is important.
+    The importance is the content's surprisal, to the base of the number of pages
+    with its node: 0 if all have it, near 1 if few do.  Copies of a page count once.
     """
-    def entropy(kind: str) -> DataFrame:
-        counts = nodes.groupBy("host", "path", kind).count()
-        total = F.sum("count")
-        bits = F.log(total) - F.sum(F.col("count") * F.log("count")) / total
-        return counts.groupBy("host", "path").agg(
-            F.when(total > 1, bits / F.log(total)).otherwise(1.0).alias(kind))
-
-    return entropy("layout").join(entropy("content"), ["host", "path"]).select(
-        "host", "path", F.greatest("layout", "content").alias("importance"))
+    counts = (nodes.distinct().groupBy("host", "path", "content").count()
+              .where(F.col("content").isNull() | (F.col("count") >= LEAST_PAGES)))
+    pages = F.max(F.when(F.col("content").isNull(), F.col("count"))).over(Window.partitionBy("host", "path"))
+    return counts.withColumn("pages", pages).where("content is not null").select(
+        "host", "content", (1 - F.try_divide(F.log("count"), F.log("pages"))).alias("importance"))
 
 
 def extract(pages: DataFrame, least: float = LEAST_IMPORTANCE) -> DataFrame:
@@ -145,16 +162,18 @@ def extract(pages: DataFrame, least: float = LEAST_IMPORTANCE) -> DataFrame:
     Null and empty pages have an empty text.  Pages without a url share one style tree.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
-    common = (node_importance(page_nodes(pages)).where(F.col("importance") < least)
-              .groupBy("host").agg(F.collect_set("path").alias("common")))
+    common = (repeated_contents(page_nodes(pages)).where(F.col("importance") < least)
+              .groupBy("host").agg(F.collect_set("content").alias("common")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for page, common in zip(batch["html"], batch["common"]):
                 low = set(common.as_py() or ())
-                texts.append("\n".join(text for b, text in blocks(page.as_py() or "")[0]
-                                       if not b.cut and low.isdisjoint(b.within)))
+                found, branches = blocks(page.as_py() or "")
+                for b in branches:
+                    b.cut = b.cut or bool(low and b.texts) and b.tag not in CONTENT and b.content() in low
+                texts.append("\n".join(text for b, text in found if not b.cut))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 

@@ -30,6 +30,14 @@ def test_repeated_branches_go(spark):
     assert got[99] == "Welcome\nOur shop\nStory 99\nThe end\nCall us"  # nothing to compare it with
 
 
+def test_names_do_not_outweigh_differing_text(spark):
+    def page(i):
+        return (f"<body><div class='content has-sidebar'>Story {i}</div><div class='sidebar'>Hot {i}</div></body>",
+                f"<body><form><div>Menu</div><p>{f'Long {i} ' * 100}</p></form><footer>Page {i}</footer></body>")
+    got = texts(spark, [(2 * i + k, f"http://{k}.example/", page(i)[k]) for i in range(30) for k in (0, 1)])
+    assert got == {2 * i + k: (f"Story {i}", " ".join([f"Long {i}"] * 100))[k] for i in range(30) for k in (0, 1)}
+
+
 def test_articles_of_the_tables(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
     whole = {r["page_id"]: r["html"] for r in pages.collect()}
