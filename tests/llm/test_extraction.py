@@ -30,6 +30,14 @@ def test_repeated_branches_go(spark):
     assert got[99] == "Welcome\nOur shop\nStory 99\nThe end\nCall us"  # nothing to compare it with
 
 
+def test_constant_frame_keeps_its_articles(spark):
+    def page(i):
+        return (f"<body><div id='page'><div>Our shop</div><article><p>Story {i}</p><div>Join our club</div>"
+                f"<div><p>More of {i}</p></div></article></div></body>")
+    got = texts(spark, [(i, "http://shop.example/p", page(i)) for i in range(30)])
+    assert got == {i: f"Story {i}\nMore of {i}" for i in range(30)}
+
+
 def test_names_do_not_outweigh_differing_text(spark):
     def page(i):
         return (f"<body><div class='content has-sidebar'>Story {i}</div><div class='sidebar'>Hot {i}</div></body>",
