@@ -35,6 +35,10 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
+# Names of query parameters that only tell where a visitor came from.
+TRACKING = (r"(?i)^(utm_\w*|gclid|gclsrc|dclid|gbraid|wbraid|fbclid|msclkid|yclid|twclid|ttclid|igshid|mc_cid|mc_eid"
+            r"|_ga|_gl|_hsenc|_hsmi|mkt_tok|ref_src|ref_url)(=|$)")
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://``, up to the path; empty if there is none."""
@@ -57,26 +61,50 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -
 
 
 def usual_form(url: Column) -> Column:
-    """The url a site would redirect to: https, no ``www.`` or ``m.``, no query, fragment,
-    closing slash or ``.html``."""
+    """The url a site would redirect to: https, no ``www.`` or ``m.``, no tracking parameters, fragment,
+    closing slash or ``.html``.  The rest of the query stays, as it may name the page."""
     host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
-    return F.when(host != "", F.concat(F.lit("https://"), host, F.regexp_replace(path_of(url), r"(\.html?|/)$", "")))
+    query = F.array_join(F.filter(F.split(F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1), "&"),
+                                  lambda part: (part != "") & ~part.rlike(TRACKING)), "&")
+    return F.when(host != "", F.concat(
+        F.lit("https://"), host, F.regexp_replace(path_of(url), r"(\.html?|/)$", ""),
+        F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
+
+
+def _without_dots(path: Column) -> Column:
+    """An absolute path with its ``.`` and ``..`` followed."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    return F.array_join(F.aggregate(
+        steps, F.array().cast("array<string>"),
+        lambda done, step: F.when(step == ".", done).when(
+            step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(
+            F.concat(done, F.array(step)))), "/")
+
+
+def resolved(page: Column, target: Column) -> Column:
+    """The url that a link on ``page`` leads to; null if that is no other page."""
+    path, own = path_of(page), F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    to, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1)
+    folder = F.when(path == "", "/").otherwise(F.regexp_replace(path, r"[^/]*$", ""))
+    whole = F.when(to == "", path).otherwise(_without_dots(F.when(to.startswith("/"), to).otherwise(F.concat(folder, to))))
+    return (F.when((target == "") | target.startswith("#"), None)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (own == ""), None)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^(.*?:)//", 1), target))
+            .otherwise(F.concat(own, whole, rest)))
 
 
 def page_aliases(pages: DataFrame) -> DataFrame:
     """(``url``, ``alias``) pairs: usual forms, canonical links and immediate redirects of pages.
 
-    Targets without a host are taken as paths of the page's own.
+    Relative targets are resolved against the page's url.
     """
     html = F.coalesce("html", F.lit(""))
-    own = F.concat(F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1))
-    def absolute(target: Column) -> Column:
-        return F.when(target == "", None).when(target.contains("://"), target).when(
-            target.startswith("//"), F.concat(F.lit("https:"), target)).when(
-            target.startswith("/"), F.concat(own, target))
-    targets = F.array(F.col("url"), absolute(F.regexp_extract(html, CANONICAL, 1)),
-                      absolute(F.regexp_extract(html, REFRESH, 1)))
-    return (pages.where("url is not null").select("url", F.explode(targets).alias("target"))
+    def linked(pattern: str) -> Column:
+        return F.replace(F.regexp_extract(html, pattern, 1), F.lit("&amp;"), F.lit("&"))
+    found = pages.where("url is not null").select("url", linked(CANONICAL).alias("one"), linked(REFRESH).alias("two"))
+    targets = F.array("url", *[resolved(F.col("url"), F.col(c)) for c in ("one", "two")])
+    return (found.select("url", F.explode(targets).alias("target"))
             .where("target is not null")
             .select("url", F.explode(F.array("target", usual_form(F.col("target")))).alias("alias"))
             .where("alias is not null"))

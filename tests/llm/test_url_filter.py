@@ -37,7 +37,26 @@ def test_aliases_of_pages(spark):
                                   "page_id long, url string, html string")
     found = {(r["url"], r["alias"]) for r in U.page_aliases(pages).collect()}
     page = "http://www.x.com/a/?p=1"
-    assert {(page, "https://x.com/a"), (page, "http://www.x.com/de/1"), (page, "https://b.net/x"),
+    assert {(page, "https://x.com/a?p=1"), (page, "http://www.x.com/de/1"), (page, "https://b.net/x"),
             ("https://y.net/", "https://y.net")} <= found
     assert U.judge(pages.drop("html"), U.page_aliases(pages)).where("verdict = 'block'").count() == 1
     assert U.judge(pages.limit(0), U.page_aliases(pages.limit(0))).count() == 0
+
+
+def test_queries_name_pages(spark):
+    html = "<link rel=canonical href='https://x.com/de/1'>"
+    rows = [(1, "https://y.net/view?id=1", html), (2, "https://y.net/view?id=2", None),
+            (3, "http://www.y.net/view?utm_source=a&id=1&gclid=b#top", None), (4, "https://y.net/view?utm_source=a", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in U.judge(pages.drop("html"), U.page_aliases(pages)).collect()}
+    assert got == {1: "block", 2: "allow", 3: "block", 4: "allow"}
+
+
+def test_relative_targets(spark):
+    page = "https://x.com/a/b/c?q=1"
+    targets = {"d": "/a/b/d", "./d/": "/a/b/d/", "../d?x=http://y.net/": "/a/d?x=http://y.net/", "../../../d": "/d", "..": "/a/",
+               "?q=2": "/a/b/c?q=2", "/d": "/d", "#top": None, "mailto:a": None, "": None}
+    rows = spark.createDataFrame([(page, t) for t in [*targets, "//y.net/d"]] + [("https://x.com", "d")], "page string, target string")
+    got = {(r[0], r[1]): r[2] for r in rows.select("page", "target", U.resolved(rows["page"], rows["target"])).collect()}
+    assert got == {(page, t): u and f"https://x.com{u}" for t, u in targets.items()} | {
+        (page, "//y.net/d"): "https://y.net/d", ("https://x.com", "d"): "https://x.com/d"}
