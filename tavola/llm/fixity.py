@@ -5,8 +5,9 @@ above hashes what lies in a range of offsets, in order.  Two replicas are
 compared from the roots down, following only branches that differ, so a sound
 archive costs one comparison, and a damaged record a few.
 
-Ranges are fixed stretches of an archive, so a lost or added record changes
-only the branch it is in.
+Ranges are fixed stretches of an archive.  A lost, added or shortened record moves
+all later ones of its archive, so their branches differ as well; there, records
+are matched by their hashes, so that a mere move isn't reported as damage.
 """
 
 from __future__ import annotations
@@ -64,7 +65,11 @@ def lay_out(records: DataFrame, key: str, archive_bytes: int = ARCHIVE_BYTES) ->
     """
     total = records.agg(F.sum(F.col("length") + len(END))).first()[0] or 0
     archives = -(-total // archive_bytes) or 1
-    placed = records.withColumn("archive", F.pmod(F.xxhash64(key), F.lit(archives)))
+    return with_offsets(records.withColumn("archive", F.pmod(F.xxhash64(key), F.lit(archives))), key)
+
+
+def with_offsets(placed: DataFrame, key: str) -> DataFrame:
+    """Records with the ``offset`` each has in its ``archive`` if they follow each other in the order of ``key``."""
     before = (Window.partitionBy("archive").orderBy(key, "digest", "length")
               .rowsBetween(Window.unboundedPreceding, -1))
     return placed.withColumn("offset", F.coalesce(F.sum(F.col("length") + len(END)).over(before), F.lit(0)))
@@ -103,7 +108,11 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
 
     Both have ``archive``, ``offset``, ``length`` and ``digest``; rows with a null archive or
     offset can't be placed and are passed over.  ``state`` is ``altered``, ``missing`` or
-    ``added``, seen from the original.
+    ``added``, seen from the original; ``offset`` is that in the original, for added ones that in
+    the replica.  Records that only moved within their archive are sound.
+
+    Between two sound records, damaged ones are paired in order, so where one was
+    lost beside an altered one, either may be called the missing one.
     """
     original, replica = (r.where("archive is not null and offset is not null") for r in (original, replica))
     last = original.select("offset").unionAll(replica.select("offset")).agg(F.max("offset")).first()[0] or 0
@@ -118,11 +127,32 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
             suspects.withColumnRenamed("place", "parent"), ["archive", "parent"], "left_semi") for side in (one, two)]
         suspects = _different(*below, ["archive", "place"], "hash").select("archive", "place")
     suspects = suspects.checkpoint()
-    inside = [side.select("archive", "offset", F.struct("length", "digest").alias("found"),
-                          F.floor(F.col("offset") / LEAF_BYTES).alias("place"))
-              .join(suspects, ["archive", "place"], "left_semi") for side in (original, replica)]
-    return _different(*inside, ["archive", "offset"], "found").select(
-        "archive", "offset", F.when(F.col("_two").isNull(), "missing").when(F.col("_one").isNull(), "added")
-        .otherwise("altered").alias("state"),
+    # Sound ranges part the damaged stretches of an archive from each other.
+    sound = (one[0].join(suspects.select("archive").distinct(), "archive", "left_semi")
+             .join(suspects, ["archive", "place"], "left_anti").select("archive", "place", F.lit(1).alias("sound")))
+    so_far = Window.partitionBy("archive").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    stretches = (suspects.withColumn("sound", F.lit(0)).unionByName(sound)
+                 .withColumn("stretch", F.sum("sound").over(so_far)).where("sound = 0").drop("sound"))
+    same = Window.partitionBy("archive", "length", "digest").orderBy("offset")
+    inside = [side.select("archive", "offset", "length", "digest", F.floor(F.col("offset") / LEAF_BYTES).alias("place"))
+              .join(stretches, ["archive", "place"]).withColumn("copy", F.row_number().over(same)).checkpoint()
+              for side in (original, replica)]
+    record = ["archive", "length", "digest", "copy"]
+    kept = inside[0].select(record).join(inside[1].select(record), record).withColumn("kept", F.lit(True))
+
+    def damaged(side: DataFrame) -> DataFrame:
+        """Records without a match, by the matched one before them and their number after it."""
+        earlier = (Window.partitionBy("archive", "stretch").orderBy("offset", "length", "digest")
+                   .rowsBetween(Window.unboundedPreceding, 0))
+        after = F.last(F.when(F.col("kept"), F.struct("length", "digest", "copy")), ignorenulls=True).over(earlier)
+        turn = Window.partitionBy("archive", "stretch", "after").orderBy("offset", "length", "digest")
+        return (side.join(kept, record, "left").withColumn("after", F.to_json(after)).where("kept is null")
+                .select("archive", "stretch", F.coalesce("after", F.lit("")).alias("after"),
+                        F.row_number().over(turn).alias("turn"), F.struct("offset", "length", "digest").alias("found")))
+
+    pairs = _different(*map(damaged, inside), ["archive", "stretch", "after", "turn"], "found")
+    return pairs.select(
+        "archive", F.coalesce("_one.offset", "_two.offset").alias("offset"),
+        F.when(F.col("_two").isNull(), "missing").when(F.col("_one").isNull(), "added").otherwise("altered").alias("state"),
         F.col("_one.length").alias("length"), F.col("_two.length").alias("replica_length"),
         F.col("_one.digest").alias("digest"), F.col("_two.digest").alias("replica_digest"))

@@ -23,6 +23,24 @@ def test_finds_planted_damage(spark):
     assert X.audit(whole.limit(0), whole.limit(0)).count() == 0
 
 
+def test_moved_records_are_sound(spark):
+    # Records made up for this test; one is lost, one shortened and one added on purpose.
+    records = spark.range(3000).select(F.col("id").alias("page_id"), F.lit(900).cast("long").alias("length"),
+                                       F.sha2(F.col("id").cast("string"), 256).alias("digest"))
+    whole = X.lay_out(records, "page_id", 1_000_000)
+    changed = F.col("page_id") == 1500
+    other = whole.where("page_id != 40").withColumns({
+        "length": F.when(changed, F.lit(5)).otherwise(F.col("length")),
+        "digest": F.when(changed, F.lit("00")).otherwise(F.col("digest"))}).drop("offset")
+    new = whole.where("page_id = 900").withColumn("digest", F.lit("11")).drop("offset")
+    replica = X.with_offsets(other.unionByName(new), "page_id")
+    found = X.audit(whole, replica).select("archive", "offset", "state", "replica_digest").collect()
+    at = {r["page_id"]: (r["archive"], r["offset"]) for r in whole.where("page_id in (40, 1500)").collect()}
+    added = replica.where("digest = '11'").first()
+    assert {tuple(r) for r in found} == {(*at[40], "missing", None), (*at[1500], "altered", "00"),
+                                         (added["archive"], added["offset"], "added", "11")} and len(found) == 3
+
+
 def test_warc_round_trip(spark, tmp_path):
     rows = [(1, "http://a.example/é", "<p>\r\n\r\nété"), (2, None, None), (3, "http://b.example/", "")]
     pages = spark.createDataFrame(rows, "id long, url string, html string").coalesce(1)
