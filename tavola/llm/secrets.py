@@ -29,6 +29,10 @@ HEX = r"[0-9a-f]{16,}"
 ASSIGN_VALUE_LENGTH = 12
 # A whole run of token characters, not part of a longer word in any alphabet.
 TOKEN = r"(?<![\p{L}\p{N}_=+-])[A-Za-z0-9_=+-]{20,}+(?!\p{L})"
+# The same with slashes, as base 64 has them, but also paths and urls.
+SLASHED = r"(?<![\p{L}\p{N}_=+/-])(?=[A-Za-z0-9_=+-]*/)[A-Za-z0-9_=+/-]{20,}+(?!\p{L})"
+# Addresses, and paths of lower-case names.
+ADDRESS = r"https?://[A-Za-z0-9._/-]+|(?<![A-Za-z0-9_=+/-])/?[a-z_-]+(?:/[a-z_-]+)++(?![A-Za-z0-9=+])"
 WORD = r"(?<![\p{L}\p{N}])[A-Za-z]{12,}+(?![\p{L}\p{N}])"
 
 CODES = 128  # the models' alphabet: ASCII
@@ -113,18 +117,22 @@ def corpus_samples(docs: DataFrame, text: str = "text",
                    random_samples: int = RANDOM_SAMPLES) -> DataFrame:
     """Labelled strings for the models.
 
-    Ordinary ones are every long word of the corpus, and the identifiers that
-    programmers would make of it and the next one (``oneTwo``, ``one_two``).
+    Ordinary ones are every long word of the corpus, the identifiers and urls that
+    programmers would make of it and the next one (``oneTwo``, ``one_two``, ``https://one/two/``),
+    and the corpus's own urls and paths.
     Random ones are digests written in the usual ways (hexadecimal, base 64).
     """
-    long_words = docs.select(F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0)).alias("words"))
+    long_words = docs.select(F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0)).alias("words"),
+                             F.regexp_extract_all(F.col(text), F.lit(ADDRESS), F.lit(0)).alias("addresses"))
     names = F.zip_with(
         "words", F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0))),
-        lambda one, two: F.array(one, F.concat(F.lower(one), F.initcap(two)), F.concat(one, F.lit("_"), two)))
-    words = (long_words.select(F.explode(F.flatten(names)).alias("value"), F.lit(False).alias("secret"))
+        lambda one, two: F.array(one, F.concat(F.lower(one), F.initcap(two)), F.concat(one, F.lit("_"), two),
+                                  F.concat(F.lit("https://"), one, F.lit("/"), two, F.lit("/"))))
+    words = (long_words.select(F.explode(F.concat(F.flatten(names), "addresses")).alias("value"), F.lit(False).alias("secret"))
              .where(F.col("value").isNotNull()))
     digest = F.sha2(F.col("id").cast("string"), 256)
     written = F.array(digest, F.upper(digest),
+                      F.base64(F.unhex(digest)),
                       F.translate(F.base64(F.unhex(digest)), "/", "_"),
                       F.translate(F.base64(F.unhex(digest)), "+/=", "xYz"))
     digests = docs.sparkSession.range(random_samples).select(
@@ -132,30 +140,48 @@ def corpus_samples(docs: DataFrame, text: str = "text",
     return words.unionAll(digests)
 
 
+def _overlap(one: Column, two: Column) -> Column:
+    return (one["start"] < two["end"]) & (two["start"] < one["end"])
+
+
 def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text",
                  min_ratio: float = MIN_RATIO) -> DataFrame:
     """``docs`` with ``rule_spans`` and ``spans``, arrays of (start, rank, end).
 
     ``rank`` is the place in ``KINDS``; ``spans`` adds to the rules' findings the
     tokens whose log-likelihood ratio is at least ``min_ratio`` and that
-    overlap none of them.  Spans are in order of start, then kind.  Columns of
+    overlap none of them.  A run with slashes is one token, unless all but a
+    part of it is surely ordinary, as a path before a secret is.  Spans are in order of start, then kind.  Columns of
     these names in ``docs`` are replaced; its other columns and rows stay.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     model = F.from_json(F.lit("[" + ",".join(f"{r:.5f}" for r in ratios) + "]"), "array<double>")
-    tokens = rule_spans(docs, text).withColumn("_tokens", F.regexp_extract_all(body, F.lit(TOKEN), F.lit(0)))
+    tokens = rule_spans(docs, text).withColumns({
+        "_tokens": F.regexp_extract_all(body, F.lit(TOKEN), F.lit(0)),
+        "_slashed": F.regexp_extract_all(body, F.lit(SLASHED), F.lit(0))})
 
     def ratio(token: Column) -> Column:
         return F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + F.get(model, pair))
 
-    scored = F.arrays_zip(_located(body, TOKEN, 3, F.col("_tokens")).alias("span"), F.col("_tokens").alias("token"))
-    added = F.filter(
-        scored, lambda x: ~F.exists("rule_spans", lambda r: (r["start"] < x["span"]["end"])
-                                    & (x["span"]["start"] < r["end"])) & (ratio(x["token"]) >= min_ratio))
-    return tokens.withColumn(
-        "spans", F.when(F.size("_tokens") > 0, F.array_sort(F.concat(
+    def likely(pattern: str, found: str) -> Column:
+        """Findings of a pattern that no rule covers, with their ratios."""
+        scored = F.transform(
+            F.filter(F.arrays_zip(_located(body, pattern, 3, F.col(found)).alias("span"), F.col(found).alias("token")),
+                     lambda x: ~F.exists("rule_spans", lambda r: _overlap(r, x["span"]))),
+            lambda x: F.struct(x["span"].alias("span"), ratio(x["token"]).alias("ratio")))
+        return F.when(F.size(found) > 0, F.filter(scored, lambda x: x["ratio"] >= min_ratio)).otherwise(
+            F.array().cast(f"array<struct<span:{SPAN[6:-1]},ratio:double>>"))
+
+    scored = tokens.withColumns({"_one": likely(TOKEN, "_tokens"), "_two": likely(SLASHED, "_slashed")})
+    # A run with slashes gives way to a token in it if the rest is surely ordinary, and otherwise replaces all of them.
+    runs = F.filter("_two", lambda x: ~F.exists(
+        "_one", lambda y: _overlap(x["span"], y["span"]) & (y["ratio"] > x["ratio"] + min_ratio)))
+    chosen = scored.withColumn("_two", runs)
+    added = F.concat(F.filter("_one", lambda x: ~F.exists("_two", lambda y: _overlap(x["span"], y["span"]))), "_two")
+    return chosen.withColumn(
+        "spans", F.when(F.size("_one") + F.size("_two") > 0, F.array_sort(F.concat(
             "rule_spans", F.transform(added, lambda x: x["span"])))).otherwise(F.col("rule_spans"))
-    ).drop("_tokens")
+    ).drop("_tokens", "_slashed", "_one", "_two")
 
 
 def redact(docs: DataFrame, ratios: list[float], mark: str = "[secret]", text: str = "text") -> DataFrame:
