@@ -118,8 +118,8 @@ def corpus_samples(docs: DataFrame, text: str = "text",
     """Labelled strings for the models.
 
     Ordinary ones are every long word of the corpus, the identifiers and urls that
-    programmers would make of it and the next one (``oneTwo``, ``one_two``, ``https://one/two/``),
-    and the corpus's own urls and paths.
+    programmers would make of it and the next one (``oneTwo``, ``one_two``, ``one__two``, ``https://one/two/``),
+    and the corpus's own urls and paths.  The double underscore also keeps blanks of forms from looking random.
     Random ones are digests written in the usual ways (hexadecimal, base 64).
     """
     long_words = docs.select(F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0)).alias("words"),
@@ -127,6 +127,7 @@ def corpus_samples(docs: DataFrame, text: str = "text",
     names = F.zip_with(
         "words", F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0))),
         lambda one, two: F.array(one, F.concat(F.lower(one), F.initcap(two)), F.concat(one, F.lit("_"), two),
+                                  F.concat(one, F.lit("__"), two),
                                   F.concat(F.lit("https://"), one, F.lit("/"), two, F.lit("/"))))
     words = (long_words.select(F.explode(F.concat(F.flatten(names), "addresses")).alias("value"), F.lit(False).alias("secret"))
              .where(F.col("value").isNotNull()))
