@@ -61,7 +61,7 @@ _powers: list[np.ndarray] = [np.ones(0, np.uint64)] * 2  # of BASE and of its in
 def _powers_up_to(size: int) -> list[np.ndarray]:
     if len(_powers[0]) < size:
         for i, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
-            factors = np.full(size, base, np.uint64)
+            factors = np.full(max(size, CHUNK + 1), base, np.uint64)
             factors[0] = 1
             _powers[i] = np.cumprod(factors)
     return _powers

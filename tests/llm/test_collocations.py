@@ -66,7 +66,7 @@ def test_long_texts_are_read_in_parts(monkeypatch):
     whole = list(C._words(batch))
     monkeypatch.setattr(C, "CHUNK", 10)
     parts = list(C._words(batch))
-    assert len(whole) == 1 and len(parts) > 3
+    assert len(whole) == 1 and len(parts) == 3
     assert np.concatenate([p[3] for p in parts]).tolist() == whole[0][3].tolist() and len(whole[0][3]) == 14
 
 
