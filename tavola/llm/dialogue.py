@@ -151,24 +151,26 @@ def _runs(values: list) -> Iterator[tuple[object, int, int]]:
 
 
 def _read_backward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds ``left``, how many turns of its block follow a turn, and ``ahead``, the vector of all after the block."""
+    """Adds ``later``, how many turns follow a turn, and ``ahead``, the vector of all after its block.
+
+    Blocks are counted from the end of a conversation.
+    """
     _, before = tables()
-    current, ahead, block = object(), 0, 0
-    filled = 0
+    current, ahead, block, count = object(), 0, 0, 0
     for batch in batches:
-        left, vectors = [], []
+        later, vectors = [], []
         symbols = [_symbol(*pair) for pair in zip(batch["role"].to_pylist(), batch["fault"].to_pylist())]
         for conversation, start, end in _runs(batch["conversation"].to_pylist()):
             if conversation != current:
-                current, ahead, block, filled = conversation, 0, 0, 0
+                current, ahead, block, count = conversation, 0, 0, 0
             for symbol in symbols[start:end]:
-                left.append(filled)
+                later.append(count)
                 vectors.append(ahead)
-                block += symbol * SYMBOLS ** filled
-                filled += 1
-                if filled == BLOCK:
-                    ahead, block, filled = int(before[ahead, block]), 0, 0
-        yield batch.append_column("left", pa.array(left, pa.int32())).append_column("ahead", pa.array(vectors, pa.int32()))
+                block += symbol * SYMBOLS ** (count % BLOCK)
+                count += 1
+                if count % BLOCK == 0:
+                    ahead, block = int(before[ahead, block]), 0
+        yield batch.append_column("later", pa.array(later, pa.int64())).append_column("ahead", pa.array(vectors, pa.int32()))
 
 
 def _read_forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,12 +199,12 @@ def _read_forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     kind = None
     for batch in batches:
         kind = batch.schema
-        for conversation, turn, role, text, fault, left, ahead in zip(*[batch[n].to_pylist() for n in [*names[:5], "left", "ahead"]]):
+        for conversation, turn, role, text, fault, later, ahead in zip(*[batch[n].to_pylist() for n in [*names[:5], "later", "ahead"]]):
             if conversation != current:
                 finish()
                 current, state = conversation, NOTHING
             held.append((turn, role, text, fault))
-            if left:
+            if later % BLOCK:
                 continue
             edits, then = expand(ahead, tuple([_symbol(h[1], h[3]) for h in held]), state)
             for (turn, role, text, fault), steps in zip(held, edits):
@@ -236,10 +238,10 @@ def repair(turns: DataFrame, conversation: str = "conv_id", order: str = "turn",
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
     given = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
     # Of equal turns the first one isn't a duplicate.
-    keys = [F.col("turn"), F.col("role"), F.col("text"), F.col("fault").eqNullSafe("duplicate")]
-    backward = (rows.sortWithinPartitions("conversation", *[k.desc_nulls_last() for k in keys])
-                .mapInArrow(_read_backward, f"{given}, left int, ahead int"))
-    return (backward.sortWithinPartitions("conversation", *[k.asc_nulls_first() for k in keys])
+    last_first = [k.desc_nulls_last() for k in (F.col("turn"), F.col("role"), F.col("text"), F.col("fault").eqNullSafe("duplicate"))]
+    backward = (rows.sortWithinPartitions("conversation", *last_first)
+                .mapInArrow(_read_backward, f"{given}, later long, ahead int"))
+    return (backward.sortWithinPartitions("conversation", F.desc("later"))
             .mapInArrow(_read_forward, f"{given}, edit string, new_role string"))
 
 

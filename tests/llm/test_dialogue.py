@@ -59,6 +59,7 @@ def talks():
     texts = ["Hello.", "Hello.", "Why?", "Because", "", None, " \t", "Right! ", "So ", "Été?", "one. two"]
     talks = {n: [(rng.choice([None, *range(12)]), rng.choices(ROLES, [9, 9, 3, 1, 1, 1, 1])[0], rng.choice(texts) if n % 3 else f"{i}.")
                  for i in range(rng.randrange(1, 14))] for n in range(400)}
+    talks[999] = [(1, "user", "Again.")] * 11 + [(1, "user", "More")] * 3
     talks[1000] = [(i, "ua"[i % 2] + "x", f"{i}.") for i in range(3000)]
     return talks
 
