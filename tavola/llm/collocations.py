@@ -30,7 +30,7 @@ SCALE = 2_000_000
 UNKNOWN = "und"
 
 CHUNK = 1 << 20  # bytes of text worked on at once; a longer piece is taken whole
-HELD = 1 << 21  # counts a task holds before it passes them on
+HELD = 1 << 20  # counts a task holds before it passes them on
 BITS = 26  # the bit map has two to the power of this many
 WIDE = 1000  # a phrase with more than one in so many occurrences has its stripe divided
 
