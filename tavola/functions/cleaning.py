@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Forms a value must have to be read as a number or a time.
-INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
-DOUBLE_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+DOUBLE_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Unit suffixes the courier app appends to distances and durations.
 DISTANCE_SUFFIX = r"(?i)km$"
@@ -87,6 +87,22 @@ def duration_minutes(c: Column | str) -> Column:
     return read_int(duration_text(c))
 
 
+# The text measures of runner_orders: their type, and the unit that may end them.
+MEASURES = {"pickup_time": ("timestamp_ntz", ""), "distance": ("double", "km"), "duration": ("int", "minutes|mins|minute")}
+
+
+def is_given(c: Column | str) -> Column:
+    """True where a value is there: neither null nor 'null' in any case."""
+    return _col(c).isNotNull() & (F.lower(_col(c)) != "null")
+
+
+def read_fully(column: str) -> Column:
+    """A measure of runner_orders less one unit at its end, or null if the rest can't be read as a whole."""
+    kind, unit = MEASURES[column]
+    value = F.regexp_replace(column, rf"(?i)(?:{unit})\z", "") if unit else F.col(column)
+    return {"timestamp_ntz": read_timestamp, "double": read_double, "int": read_int}[kind](value)
+
+
 def cancellation_as_recoded(c: Column | str) -> Column:
     """The legacy recoding of the cancellation column.
 

@@ -12,16 +12,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions.cleaning import (
     DOUBLE_PATTERN,
+    MEASURES,
     cancellation_as_recoded,
     cancellation_or_null,
-    distance_text,
-    duration_text,
+    is_given,
     list_or_null,
+    read_fully,
     read_int,
     read_timestamp,
     typed_deliveries,
@@ -131,32 +132,20 @@ def clean_deliveries_fixed_job(spark: SparkSession, root: str) -> DataFrame:
                              FIXED_DELIVERIES_TABLE)
 
 
-def _strict(raw: DataFrame, column: str, text, reader, type_name: str):
-    """Typed ``column``; a present value that does not read raises an error."""
-    value = text(raw[column])
-    missing = raw[column].isNull() | (F.lower(F.trim(raw[column])) == "null")
-    typed = reader(value)
-    message = F.concat(F.lit(f"runner_orders.{column}: cannot convert '"),
-                       raw[column], F.lit(f"' to {type_name}"))
-    return (F.when(missing, F.lit(None).cast(type_name))
-            .when(typed.isNotNull(), typed)
-            .otherwise(F.raise_error(message).cast(type_name))).alias(column)
-
-
 def retype_strict(ro: DataFrame) -> DataFrame:
     """Typed runner_orders that fails on any present but unreadable value.
 
-    Units are stripped first; 'null' and null mean missing.  The check runs
+    One unit at the end of a value is dropped; 'null' and null mean missing.  The check runs
     inside the same projection that converts the values, so there is one
     pass over the data and the error names the column and the value.
     """
-    return ro.select(
-        "order_id", "runner_id",
-        _strict(ro, "pickup_time", lambda c: c, read_timestamp, "timestamp_ntz"),
-        _strict(ro, "distance", distance_text,
-                lambda c: F.when(c.rlike(DOUBLE_PATTERN), F.trim(c).try_cast("double")), "double"),
-        _strict(ro, "duration", duration_text, read_int, "int"),
-        "cancellation")
+    def strict(column: str) -> Column:
+        kind, value = MEASURES[column][0], read_fully(column)
+        message = F.concat(F.lit(f"runner_orders.{column}: cannot convert '"), F.col(column), F.lit(f"' to {kind}"))
+        return (F.when(~is_given(column), F.lit(None).cast(kind)).when(value.isNotNull(), value)
+                .otherwise(F.raise_error(message).cast(kind))).alias(column)
+
+    return ro.select("order_id", "runner_id", *map(strict, MEASURES), "cancellation")
 
 
 def retype_strict_job(spark: SparkSession, root: str) -> DataFrame:
@@ -323,13 +312,10 @@ UNREADABLE_VALUES_SQL = "\nUNION ALL\n".join([
 def unreadable_values(ro: DataFrame) -> DataFrame:
     """Each raw pickup time, distance and duration that is present but can't be read,
     with its number of rows; empty exactly when the strict retype succeeds."""
-    read = {"pickup_time": read_timestamp("pickup_time"), "distance": distance_km("distance"),
-            "duration": duration_minutes("duration")}
     values = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"),
-                                value.isNull().alias("bad")) for name, value in read.items()])
-    return (ro.select(F.explode(values).alias("v")).select("v.*")
-            .where("bad and raw_value is not null and lower(raw_value) <> 'null'")
-            .groupBy("column_name", "raw_value").agg(F.count("*").alias("value_rows")))
+                                (is_given(name) & read_fully(name).isNull()).alias("bad")) for name in MEASURES])
+    return (ro.select(F.explode(values).alias("v")).where("v.bad")
+            .groupBy("v.column_name", "v.raw_value").agg(F.count("*").alias("value_rows")))
 
 
 def unreadable_values_job(spark: SparkSession, root: str) -> DataFrame:

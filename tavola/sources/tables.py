@@ -1,4 +1,4 @@
-"""Declared raw schemas of the nine source tables and their readers.
+"""Declared raw schemas of the ten source tables and their readers.
 
 Tables are Parquet files named ``<table>.parquet`` under a root folder.
 Reading with the declared schema (rather than the file's own) pins column
@@ -47,6 +47,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("duration", T.StringType()),
         T.StructField("cancellation", T.StringType()),
     ]),
+    "runner_assignments": T.StructType([
+        T.StructField("order_id", T.LongType()),
+        T.StructField("runner_id", T.LongType()),
+        T.StructField("assigned_at", T.TimestampNTZType()),
+    ]),
     "pizza_names": T.StructType([
         T.StructField("pizza_id", T.LongType()),
         T.StructField("pizza_name", T.StringType()),

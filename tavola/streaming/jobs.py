@@ -18,23 +18,12 @@ from tavola.functions.cleaning import cancellation_or_null, typed_deliveries
 from tavola.functions.dates import EPOCH, seconds_between
 from tavola.plans.cleaning import FIXED_DELIVERIES_CTE, clean_orders
 from tavola.sources.tables import RAW_SCHEMAS, stream_table
-from tavola.streaming.sinks import overwrite_partitions, read_if_exists, stream_folder
+from tavola.streaming.ranges import RangedTable
+from tavola.streaming.sinks import read_if_exists, start, stream_folder
 
 # Rows arriving this late in event time still count once: state for
 # de-duplication is kept this long behind the latest event time seen.
 LATE_ROWS_ALLOWED = "3 days"
-# Width of the order_id ranges the deliveries table is partitioned by: ids
-# rise with arrival, so a batch of updates touches only the newest ranges.
-ORDER_ID_RANGE = 1_000_000
-
-
-def _start(df: DataFrame, checkpoint: str, available_now: bool, **sink) -> StreamingQuery:
-    writer = df.writeStream.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    if "foreach_batch" in sink:
-        return writer.foreachBatch(sink["foreach_batch"]).start()
-    return writer.format("parquet").option("path", sink["path"]).outputMode("append").start()
 
 
 # -- ingest cleaned orders ----------------------------------------------------
@@ -47,7 +36,7 @@ def ingest_orders_stream(spark: SparkSession, source: str, target: str, checkpoi
     ``target`` see every input row exactly once, late rows included.
     """
     rows = clean_orders(stream_table(spark, source, "customer_orders"))
-    return _start(rows, checkpoint, available_now, path=target)
+    return start(rows, checkpoint, available_now, path=target)
 
 
 def orders_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +47,6 @@ def orders_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 
 # -- upsert deliveries by order ---------------------------------------------
 
-DELIVERY_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]
 DELIVERY_TABLE_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("runner_id", T.LongType()),
@@ -66,61 +54,33 @@ DELIVERY_TABLE_SCHEMA = T.StructType([
     T.StructField("distance", T.DoubleType()),
     T.StructField("duration", T.IntegerType()),
     T.StructField("cancellation", T.StringType()),
-    T.StructField("id_range", T.LongType()),
 ])
+DELIVERY_COLUMNS = DELIVERY_TABLE_SCHEMA.names
+# With the batch that brought a row, which decides between versions.
+UPSERT_SCHEMA = T.StructType([*DELIVERY_TABLE_SCHEMA.fields, T.StructField("_batch", T.LongType())])
 
 
-def _latest_per_order(batch: DataFrame) -> DataFrame:
-    """One cleaned row per order_id in a batch (the greatest, so replays agree)."""
-    typed = typed_deliveries(batch, cancellation_or_null("cancellation")).where(
-        F.col("order_id").isNotNull())
-    rest = [c for c in DELIVERY_COLUMNS if c != "order_id"]
-    pick = F.max(F.struct(*[F.col(c) for c in rest])).alias("_row")
-    return (typed.groupBy("order_id").agg(pick)
-            .select("order_id", *[F.col(f"_row.{c}").alias(c) for c in rest]))
-
+def newest_per_order(rows: DataFrame) -> DataFrame:
+    """One row per order: of the latest batch, which has the highest ``_batch``, the greatest, so that replays agree."""
+    row = F.struct("_batch", *DELIVERY_COLUMNS[1:])
+    return rows.groupBy("order_id").agg(F.max(row).alias("_row")).select("order_id", "_row.*")
 
-def merge_deliveries(spark: SparkSession, batch: DataFrame, table: str, staging: str,
-                     range_width: int = ORDER_ID_RANGE) -> None:
-    """Upsert one batch of runner_orders rows into the table at ``table``.
 
-    Only the order_id ranges the batch touches are rebuilt: old rows of
-    those ranges minus the batch's orders, plus the batch's rows.  The
-    rebuilt ranges are first written to ``staging`` (so the table is never
-    read and overwritten by one job), then swapped in with a dynamic
-    partition overwrite.  Replaying the batch rebuilds the same ranges.
-    """
-    rows = _latest_per_order(batch).withColumn(
-        "id_range", F.floor(F.col("order_id") / range_width).cast("long"))
-    old = read_if_exists(spark, table, DELIVERY_TABLE_SCHEMA)
-    if old is not None:
-        touched = rows.select("id_range").distinct()
-        kept = (old.join(touched, "id_range", "left_semi")
-                .join(rows.select("order_id"), "order_id", "left_anti"))
-        rows = rows.unionByName(kept.select(*rows.columns))
-    rows.write.mode("overwrite").parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), table, ["id_range"])
-
-
-def upsert_deliveries_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+def upsert_deliveries_stream(spark: SparkSession, source: str, table: RangedTable, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Keep ``table`` holding one cleaned row per order_id seen in the stream."""
-    # One staging folder, overwritten by each batch: batches run one after
-    # another, and a replayed batch simply stages its ranges again.
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            merge_deliveries(spark, batch, table, f"{checkpoint}/staging")
-    if read_if_exists(spark, table, DELIVERY_TABLE_SCHEMA) is None:
-        spark.createDataFrame([], DELIVERY_TABLE_SCHEMA).write.mode("ignore") \
-            .partitionBy("id_range").parquet(table)
-    return _start(stream_table(spark, source, "runner_orders"), checkpoint, available_now,
-                  foreach_batch=upsert)
+        rows = typed_deliveries(batch, cancellation_or_null("cancellation")).where(F.col("order_id").isNotNull())
+        table.update(newest_per_order(rows.withColumn("_batch", F.lit(batch_id))), batch_id, newest_per_order)
+
+    return start(stream_table(spark, source, "runner_orders"), checkpoint, available_now, foreach_batch=upsert)
 
 
 def deliveries_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     folder = stream_folder(spark, "deliveries_upsert", root)
-    upsert_deliveries_stream(spark, root, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
-    return spark.read.schema(DELIVERY_TABLE_SCHEMA).parquet(f"{folder}/table").select(*DELIVERY_COLUMNS)
+    table = RangedTable(spark, f"{folder}/table", UPSERT_SCHEMA)
+    upsert_deliveries_stream(spark, root, table, f"{folder}/checkpoint").awaitTermination()
+    return table.read().select(*DELIVERY_COLUMNS)
 
 
 # -- windowed counts from per-batch increments -------------------------------
@@ -196,8 +156,8 @@ def hourly_windows_stream(spark: SparkSession, source: str, folder: str,
                          .agg(F.count(F.lit(1)).alias("orders")),
                          f"{folder}/increments/orders", batch_id)
 
-    return [_start(rows, f"{folder}/checkpoint/pizzas", available_now, foreach_batch=pizzas),
-            _start(first_seen, f"{folder}/checkpoint/orders", available_now, foreach_batch=orders)]
+    return [start(rows, f"{folder}/checkpoint/pizzas", available_now, foreach_batch=pizzas),
+            start(first_seen, f"{folder}/checkpoint/orders", available_now, foreach_batch=orders)]
 
 
 HOURLY_COLUMNS = {"pizzas": T.LongType(), "orders": T.LongType()}
@@ -248,9 +208,9 @@ def daily_deliveries_stream(spark: SparkSession, source: str, folder: str,
                          .agg(F.count(F.lit(1)).alias("delivered_orders")),
                          f"{folder}/increments/orders", batch_id)
 
-    return [_start(rows.dropDuplicates(DELIVERY_COLUMNS), f"{folder}/checkpoint/km", available_now,
+    return [start(rows.dropDuplicates(DELIVERY_COLUMNS), f"{folder}/checkpoint/km", available_now,
                    foreach_batch=kilometres),
-            _start(rows.dropDuplicates(["order_id", "pickup_day"]), f"{folder}/checkpoint/orders",
+            start(rows.dropDuplicates(["order_id", "pickup_day"]), f"{folder}/checkpoint/orders",
                    available_now, foreach_batch=delivered)]
 
 

@@ -12,6 +12,7 @@ import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tavola.sources.store import shared_root
 
@@ -28,16 +29,14 @@ def stream_folder(spark: SparkSession, job: str, source: str, base: str | None =
     return f"{(base or shared_root(spark) + '/' + STREAMS_FOLDER).rstrip('/')}/{job}/{digest}"
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; leave the others.
-
-    Rows are rebalanced by the partition columns first, so each output
-    partition is written by few tasks (few files) while adaptive execution
-    still splits a partition that is too large for one task.
-    """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def start(df: DataFrame, checkpoint: str, available_now: bool, **sink) -> StreamingQuery:
+    """Start writing a stream to the Parquet table at ``path``, or to a function ``foreach_batch``."""
+    writer = df.writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="1 minute")
+    if "foreach_batch" in sink:
+        return writer.foreachBatch(sink["foreach_batch"]).start()
+    return writer.format("parquet").option("path", sink["path"]).outputMode("append").start()
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["diner_menu", "diner_sales", "diner_members", "runners", "customer_orders",
-          "runner_orders", "pizza_names", "pizza_recipes", "pizza_toppings"]
+          "runner_orders", "runner_assignments", "pizza_names", "pizza_recipes", "pizza_toppings"]
 
 
 def data_dir(name: str) -> str:

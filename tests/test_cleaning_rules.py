@@ -121,3 +121,23 @@ def test_cleaning_laws_on_odd_rows(spark):
     fixed = cleaning.clean_deliveries_fixed(ro)
     again = fixed.withColumn("cancellation", C.cancellation_or_null("cancellation"))
     assert fixed.exceptAll(again).count() == 0 and fixed.count() == ro.count()
+
+
+READABLE = [("2021-01-01 10:00:00", "5km", "10minutes"), ("NULL", " 13.4 KM", " +7 mins"), (None, "20", "null")]
+
+
+@pytest.mark.parametrize("column,value", [
+    ("pickup_time", "null "), ("pickup_time", ""), ("pickup_time", "2021-02-30 10:00:00"), ("distance", "5km km"),
+    ("distance", "km"), ("distance", "5."), ("distance", "5km\n"), ("duration", "12 min"), ("duration", "3000000000"), (None, None)])
+def test_unreadable_values_are_those_the_strict_retype_fails_on(spark, column, value):
+    rows = [dict(zip(("pickup_time", "distance", "duration"), r)) for r in READABLE]
+    if column:
+        rows += [rows[0] | {column: value}] * 2
+    ro = spark.createDataFrame([(1, 2, r["pickup_time"], r["distance"], r["duration"], None) for r in rows], RAW_SCHEMAS["runner_orders"])
+    found = [tuple(r) for r in cleaning.unreadable_values(ro).collect()]
+    if column is None:
+        assert found == [] and [r["distance"] for r in cleaning.retype_strict(ro).collect()] == [5.0, 13.4, 20.0]
+    else:
+        assert found == [(column, value, 2)]
+        with pytest.raises(Exception, match=f"runner_orders.{column}: cannot convert"):
+            cleaning.retype_strict(ro).collect()

@@ -6,10 +6,14 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tavola.plans.cleaning import CUSTOMER_ORDERS_CLEAN_SQL, clean_deliveries_fixed
 from tavola.sources.tables import RAW_SCHEMAS, read_table
 from tavola.streaming import jobs as S
+from tavola.streaming import tracking
+from tavola.streaming.ranges import RangedTable
+from tavola.streaming.sinks import stream_folder
 from tests.compare import assert_same, data_dir, duck_rows
 
 
@@ -109,3 +113,64 @@ def test_upsert_keeps_one_input_row_per_order(spark, source_dir):
     _, n = duck_rows("SELECT COUNT(DISTINCT order_id) FROM runner_orders", data_dir("odd"))
     assert len(ids) == n[0][0]
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(got, key=repr)
+
+
+# -- tables that streams update -----------------------------------------------
+
+def test_upsert_loses_nothing_when_stopped(spark, source_dir, monkeypatch):
+    """Stopped before or after any of its writes, a batch leaves the table whole, and a restart completes it."""
+    deliveries = [(i, 1, "2021-01-01 10:00:00", "5km", "7", None) for i in range(11)]
+    for number, rows in enumerate([deliveries, [(3, 2, "2021-01-01 11:00:00", "6", "8", ""), (20, 2, "null", "null", "null", "x")]]):
+        spark.createDataFrame(rows, RAW_SCHEMAS["runner_orders"]).coalesce(1).write.parquet(f"{source_dir}/{number}")
+    files = [next(f.path for f in os.scandir(f"{source_dir}/{n}") if f.name.endswith(".parquet")) for n in range(2)]
+    feed = tempfile.mkdtemp(dir=source_dir)
+    os.link(files[0], f"{feed}/runner_orders-0.parquet")
+    assert S.deliveries_upsert_job(spark, feed).count() == 11
+    os.link(files[1], f"{feed}/runner_orders-1.parquet")
+    table = RangedTable(spark, f"{stream_folder(spark, 'deliveries_upsert', feed)}/table", S.UPSERT_SCHEMA)
+    switch = RangedTable._switch
+
+    def stop(*args):
+        raise RuntimeError("stopped before the switch")
+
+    def stop_late(*args):
+        switch(*args)
+        raise RuntimeError("stopped after the switch")
+
+    for way, runners in ((stop, {1: 11}), (stop_late, {1: 10, 2: 2})):
+        monkeypatch.setattr(RangedTable, "_switch", way)
+        with pytest.raises(Exception, match="stopped"):
+            S.deliveries_upsert_job(spark, feed)
+        assert {r["runner_id"]: r["count"] for r in table.read().groupBy("runner_id").count().collect()} == runners
+    monkeypatch.undo()
+    for _ in range(2):
+        found = {r["order_id"]: r["runner_id"] for r in S.deliveries_upsert_job(spark, feed).collect()}
+        assert found == {i: 1 for i in range(11)} | {3: 2, 20: 2}
+
+
+@pytest.mark.parametrize("first", ["customer_orders", "runner_orders"])
+def test_tracking_is_the_same_whichever_stream_is_ahead(spark, source_dir, first):
+    files = {t: _split_copy(spark, t, source_dir, 3) for t in ("customer_orders", "runner_orders")}
+    second = next(t for t in files if t != first)
+    feed = tempfile.mkdtemp(dir=source_dir)
+    spark.createDataFrame([], RAW_SCHEMAS[second]).write.parquet(f"{feed}/{second}-none.parquet")
+    for table, parts in ((first, files[first][:2]), (first, files[first][2:]), (second, files[second])):
+        for src, dst in parts:
+            os.link(src, os.path.join(feed, os.path.basename(dst)))
+        found = tracking.order_tracking_job(spark, feed)
+    assert_same(found, tracking.ORDER_STATES_SQL, data_dir("odd"))
+    assert_same(tracking.order_tracking_job(spark, feed), tracking.ORDER_STATES_SQL, data_dir("odd"))
+
+
+def test_small_batches_touch_only_their_ranges(spark, source_dir):
+    schema = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("n", T.LongType())])
+    table = RangedTable(spark, f"{source_dir}/table", schema, width=10)
+
+    def add(rows):
+        return rows.groupBy("order_id").agg(F.sum("n").alias("n"))
+
+    assert table.read().count() == 0
+    for batch, ids in enumerate([[1, 11, 21], [], [12, 11], [12, 11]]):
+        table.update(spark.createDataFrame([(i, 1) for i in ids], schema), min(batch, 2), add)
+    assert table.places() == (2, {0: 0, 1: 2, 2: 0})
+    assert sorted(map(tuple, table.read().collect())) == [(1, 1), (11, 2), (12, 1), (21, 1)]
