@@ -67,17 +67,15 @@ def _powers_up_to(size: int) -> list[np.ndarray]:
     return _powers
 
 
-def _words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """Words of a batch of texts: bytes, starts, ends, fingerprints, pieces and rows, some at a time.
+def words_of(texts: pa.BinaryArray, seeds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Words of texts: bytes, starts, ends, fingerprints, pieces and rows, some at a time.
 
-    Every text must end with a separator.
+    Every text must end with a separator.  Fingerprints depend on the text's seed too.
     """
-    texts = batch["text"]
     if not len(texts):
         return
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)
-    languages = batch["seed"].to_numpy(zero_copy_only=False).view(np.uint64)
     at, end = int(offsets[0]), int(offsets[-1])
     while at < end:
         size = CHUNK
@@ -95,11 +93,15 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         sums = np.zeros(last + 1, np.uint64)
         np.cumsum(VALUES[part] * powers[:last], out=sums[1:])
         row = np.searchsorted(offsets, at + starts, "right") - 1
-        keys = _mixed((sums[ends] - sums[starts]) * inverse[starts] + languages[row])
+        keys = _mixed((sums[ends] - sums[starts]) * inverse[starts] + seeds[row])
         yield part, starts, ends, keys, np.cumsum(breaks)[starts], row
         at += last
 
 
+def _words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    return words_of(batch["text"], batch["seed"].to_numpy(zero_copy_only=False).view(np.uint64))
+
+
 def _merged(phrase: np.ndarray, word: np.ndarray, count: np.ndarray) -> Counts:
     """Counts added element by element, in order of phrase and word."""
     order = np.lexsort((word, phrase))

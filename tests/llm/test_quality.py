@@ -39,3 +39,10 @@ def test_without_labels_all_stay(spark):
     assert drop_rejected(docs, labels.limit(0)).count() == 10
     assert drop_rejected(docs, labels.where("quality = 1 and toxic = 0")).columns == docs.columns
     assert drop_rejected(docs.limit(0), labels).count() == 0
+
+
+def test_own_columns_named_like_results(spark):
+    docs, labels = corpus(spark, 400)
+    docs = docs.selectExpr("*", "doc_id label", "doc_id score", "doc_id accepted", "doc_id place")
+    kept = drop_rejected(docs, labels)
+    assert kept.columns == docs.columns and 0 < kept.count() < 400 and kept.where("score <> doc_id").count() == 0
