@@ -115,12 +115,18 @@ def divide(lengths: np.ndarray, windows: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fill(lengths: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
-    """Each item's window, in as few windows as differencing keeps within capacity."""
+    """Each piece's window, in as few windows as differencing keeps within capacity.
+
+    Neighbouring short pieces are divided as one item, so there are few items however short the pieces.
+    """
+    bundle = (np.cumsum(lengths) - lengths) // (capacity // 8)
+    _, item = np.unique(bundle, return_inverse=True)
+    sizes = np.bincount(item, lengths).astype(np.int64)
     windows = max(1, -(-int(lengths.sum()) // capacity))
     while True:
-        window, sums = divide(lengths, windows)
+        window, sums = divide(sizes, windows)
         if sums.max() <= capacity:
-            return window
+            return window[item]
         windows += 1
 
 

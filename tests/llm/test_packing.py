@@ -55,3 +55,12 @@ def test_division_is_even():
     assert (np.bincount(window, lengths, 260) == sums).all() and sums.max() - sums.min() < 0.05 * sums.mean()
     assert len(set(P.fill(lengths).tolist())) <= 1.02 * lengths.sum() / P.CAPACITY + 1
     assert P.divide(np.array([5]), 1)[0].tolist() == [0]
+
+
+def test_many_short_pieces_make_few_items(monkeypatch):
+    items = []
+    divide = P.divide
+    monkeypatch.setattr(P, "divide", lambda sizes, windows: items.append(len(sizes)) or divide(sizes, windows))
+    lengths = np.ones(P.GROUP * P.CAPACITY, np.int64)  # as of empty texts
+    window = P.fill(lengths)
+    assert max(items) <= 8 * P.GROUP and np.bincount(window).max() <= P.CAPACITY and window.max() < P.GROUP + 2
