@@ -119,7 +119,7 @@ def fill(lengths: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
 
     Neighbouring short pieces are divided as one item, so there are few items however short the pieces.
     """
-    bundle = (np.cumsum(lengths) - lengths) // (capacity // 8)
+    bundle = (np.cumsum(lengths) - lengths) // (capacity // 4)
     _, item = np.unique(bundle, return_inverse=True)
     sizes = np.bincount(item, lengths).astype(np.int64)
     windows = max(1, -(-int(lengths.sum()) // capacity))
