@@ -196,9 +196,9 @@ def train(docs: DataFrame, labels: DataFrame, text_rows: int = LABELLED, pseudo_
     text, lang, source = _inputs(docs)
     rows = docs.select("doc_id", text.alias("text"), lang.alias("lang"), source.alias("source")).mapInArrow(run, f"doc_id long, {FEATURES}")
     path = f"{shared_root(docs.sparkSession)}/quality-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
     place = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1_000_000)) / 1_000_000
-    stored = docs.sparkSession.read.parquet(path).withColumn("place", place).join(marked, "doc_id", "left")
+    rows.join(marked, "doc_id", "left").withColumn("place", place).write.parquet(path)
+    stored = docs.sparkSession.read.parquet(path)
     held = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     labelled, unlabelled = stored.where("label is not null"), stored.where("label is null").drop("label")
     known = _at_most(labelled.where(~held), text_rows // 2)
