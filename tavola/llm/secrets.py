@@ -113,13 +113,31 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
     return ratios
 
 
+def _numbered(one: Column, two: Column) -> Column:
+    """An ordinary string that holds digits, made from two words: a name with a number or date, a UUID,
+    a long number, an account number or a gene sequence, as the words' hash decides."""
+    code = F.md5(F.concat(one, two).cast("binary"))
+    digits = F.translate(code, "abcdef", "836150")
+    uuid = F.regexp_replace(code, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    bank = F.translate(F.substring(code, 20, 6), "0123456789abcdef", "BNWKRCLOYDGHSATE")
+    pick = F.pmod(F.crc32(two.cast("binary")), F.lit(64))
+    return (F.when(pick < 8, F.concat(F.lower(one), F.initcap(two), F.substring(digits, 1, 4)))
+            .when(pick < 16, F.concat(one, F.lit("_"), F.substring(digits, 1, 2), F.lit("_"), two, F.lit("---20"), F.substring(digits, 3, 2),
+                                     F.lit("-0"), F.substring(digits, 5, 1), F.lit("-1"), F.substring(digits, 6, 1)))
+            .when(pick < 30, uuid)
+            .when(pick < 31, F.upper(uuid))  # few, as keys in capital hexadecimal look much the same but for the dashes
+            .when(pick < 40, digits)
+            .when(pick < 56, F.concat(F.substring(bank, 1, 2), F.substring(digits, 1, 2), F.substring(bank, 3, 4), F.substring(digits, 3, 14)))
+            .otherwise(F.translate(code, "0123456789abcdef", "ACGTACGTACGTACGT")))
+
+
 def corpus_samples(docs: DataFrame, text: str = "text",
                    random_samples: int = RANDOM_SAMPLES) -> DataFrame:
     """Labelled strings for the models.
 
     Ordinary ones are every long word of the corpus, the identifiers and urls that
     programmers would make of it and the next one (``oneTwo``, ``one_two``, ``one__two``, ``https://one/two/``),
-    and the corpus's own urls and paths.  The double underscore also keeps blanks of forms from looking random.
+    such strings with digits as ordinary texts have (``_numbered``), and the corpus's own urls and paths.  The double underscore also keeps blanks of forms from looking random.
     Random ones are digests written in the usual ways (hexadecimal, base 64).
     """
     long_words = docs.select(F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0)).alias("words"),
@@ -127,7 +145,7 @@ def corpus_samples(docs: DataFrame, text: str = "text",
     names = F.zip_with(
         "words", F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0))),
         lambda one, two: F.array(one, F.concat(F.lower(one), F.initcap(two)), F.concat(one, F.lit("_"), two),
-                                  F.concat(one, F.lit("__"), two),
+                                  F.concat(one, F.lit("__"), two), _numbered(one, two),
                                   F.concat(F.lit("https://"), one, F.lit("/"), two, F.lit("/"))))
     words = (long_words.select(F.explode(F.concat(F.flatten(names), "addresses")).alias("value"), F.lit(False).alias("secret"))
              .where(F.col("value").isNotNull()))
