@@ -57,6 +57,46 @@ def ingredient_list_job(spark: SparkSession, root: str) -> DataFrame:
     return ingredient_list(*read_tables(spark, root, "customer_orders", "pizza_names", "pizza_recipes", "pizza_toppings"))
 
 
+# -- pizzas that customers invent -------------------------------------------------
+
+def custom_pizzas(co: DataFrame, pr: DataFrame, pt: DataFrame) -> DataFrame:
+    """Topping combinations that were ordered but that no recipe has, with their pizzas and customers, most ordered first.
+
+    A combination is what is on the pizza: its standard toppings less the exclusions, plus the extras, however many
+    portions.  Unknown toppings are passed over, and pizzas without a recipe or toppings left out.  Each kind of
+    change is worked out once and then joined to the orders, which are counted by customer before.
+    """
+    empty, keys = F.array().cast("array<bigint>"), ["pizza_id", "without", "extra"]
+    known = pt.select(F.col("topping_id").cast("bigint").alias("id")).distinct()
+    combined = F.array_join(F.array_sort(F.collect_set("id")), ", ").alias("topping_ids")
+    recipes = pr.select("pizza_id", F.explode_outer(id_tokens("toppings")).alias("id"))
+    menu = recipes.join(known, "id").groupBy("pizza_id").agg(combined).select("topping_ids").distinct()
+    pizzas = (co.groupBy("pizza_id", F.coalesce("exclusions", F.lit("")).alias("without"), F.coalesce("extras", F.lit("")).alias("extra"),
+                         "customer_id").agg(F.count("*").alias("pizzas")))
+    standard = recipes.groupBy("pizza_id").agg(F.collect_set("id").alias("standard"))
+    toppings = F.concat(F.array_except("standard", F.coalesce(id_tokens("without"), empty)), F.coalesce(id_tokens("extra"), empty))
+    kinds = (pizzas.select(*keys).distinct().join(standard, "pizza_id").select(*keys, F.explode(toppings).alias("id"))
+             .join(known, "id").groupBy(*keys).agg(combined).join(menu, "topping_ids", "left_anti"))
+    return (pizzas.join(kinds, keys).groupBy("topping_ids")
+            .agg(F.sum("pizzas").alias("pizzas"), F.count_distinct("customer_id").alias("customers")).orderBy(F.desc("pizzas")))
+
+
+CUSTOM_PIZZAS_SQL = f"""
+WITH s AS (SELECT DISTINCT pizza_id, unnest({_IDS.format('toppings')}) AS id FROM pizza_recipes),
+k AS (SELECT row_number() OVER () AS n, * FROM customer_orders WHERE pizza_id IN (SELECT pizza_id FROM pizza_recipes)),
+e AS (SELECT n, s.id FROM k JOIN s USING (pizza_id) WHERE NOT coalesce(list_contains({_IDS.format('exclusions')}, s.id), false)
+      UNION SELECT n, unnest({_IDS.format('extras')}) FROM k),
+c AS (SELECT n, string_agg(id::VARCHAR, ', ' ORDER BY id) AS topping_ids FROM e WHERE id IN (SELECT topping_id FROM pizza_toppings) GROUP BY 1),
+m AS (SELECT string_agg(id::VARCHAR, ', ' ORDER BY id) AS topping_ids FROM s WHERE id IN (SELECT topping_id FROM pizza_toppings) GROUP BY pizza_id)
+SELECT topping_ids, count(*) AS pizzas, count(DISTINCT customer_id) AS customers
+FROM c JOIN k USING (n) WHERE topping_ids NOT IN (SELECT topping_ids FROM m) GROUP BY 1 ORDER BY 2 DESC
+"""
+
+
+def custom_pizzas_job(spark: SparkSession, root: str) -> DataFrame:
+    return custom_pizzas(*read_tables(spark, root, "customer_orders", "pizza_recipes", "pizza_toppings"))
+
+
 # -- how many pizzas to expect ------------------------------------------------
 
 WEEKS = 8  # weeks that a forecast looks back

@@ -364,21 +364,26 @@ def join_week_points_job(spark: SparkSession, root: str) -> DataFrame:
     return join_week_points(*_tables(spark, root, "diner_sales", "diner_menu", "diner_members"))
 
 
+def first_week_points(bonus: str = BONUS_PRODUCT, rate: int = POINTS_PER_DOLLAR, factor: int = BONUS_FACTOR,
+                      promotion_days: int = PROMOTION_DAYS) -> F.Column:
+    """Points a member's sale earns: multiplied in the first week of membership or for the bonus dish, never both."""
+    price = F.col("price").cast("bigint")
+    first_week = F.col("order_date").between(
+        F.col("join_date"), F.date_add("join_date", promotion_days - 1))
+    doubled = first_week | (F.coalesce(folded("product_name") == bonus.lower(), F.lit(False)))
+    return F.when(doubled, price * (rate * factor)).otherwise(price * rate)
+
+
 def join_week_points_fixed(sales: DataFrame, menu: DataFrame, members: DataFrame,
                            cutoff: dt.date = PROMOTION_CUTOFF, bonus: str = BONUS_PRODUCT,
                            rate: int = POINTS_PER_DOLLAR, factor: int = BONUS_FACTOR,
                            promotion_days: int = PROMOTION_DAYS) -> DataFrame:
     """Members' points up to ``cutoff``: double in the first week of membership
     or for the bonus dish (never both), otherwise the base rate."""
-    price = F.col("price").cast("bigint")
-    first_week = F.col("order_date").between(
-        F.col("join_date"), F.date_add("join_date", promotion_days - 1))
-    doubled = first_week | (F.coalesce(folded("product_name") == bonus.lower(), F.lit(False)))
-    earned = F.when(doubled, price * (rate * factor)).otherwise(price * rate)
     return (member_sales(sales, menu, members)
             .where(F.col("order_date") <= F.lit(cutoff))
             .groupBy("customer_id")
-            .agg(F.sum(earned).alias("summed_points")))
+            .agg(F.sum(first_week_points(bonus, rate, factor, promotion_days)).alias("summed_points")))
 
 
 JOIN_WEEK_POINTS_FIXED_SQL = _MEMBER_SALES_SQL + """

@@ -90,3 +90,44 @@ FROM diner_sales JOIN j USING (customer_id) JOIN n USING (cohort_month) WHERE or
 
 def cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
     return cohort_retention(*read_tables(spark, root, "diner_sales", "diner_members"))
+
+
+OFFERED, TESTED_DAYS = 3, 28
+
+
+def recommendations(sales: DataFrame, menu: DataFrame, offered: int = OFFERED, tested_days: int = TESTED_DAYS) -> DataFrame:
+    """For each customer the most sold dishes that they never bought, and the same as of four weeks ago.
+
+    Rows of kind ``offer`` build on all sales; those of kind ``test`` only on sales before the last ``tested_days``,
+    so that what customers bought since shows how good they are.  The ranking of dishes is no longer than the menu.
+    """
+    dishes = menu.select("product_id", folded("product_name").alias("dish")).where(F.col("dish").isNotNull())
+    sold = sales.where(F.col("order_date").isNotNull()).join(dishes, "product_id").select("customer_id", "order_date", "dish")
+    recent = F.col("order_date") > F.date_sub("last", tested_days)
+    kinds = F.when(recent, F.array(F.lit("offer"))).otherwise(F.array(F.lit("offer"), F.lit("test")))
+    portions = (sold.crossJoin(F.broadcast(sold.agg(F.max("order_date").alias("last"))))
+                .select("customer_id", "dish", F.explode(kinds).alias("kind"))
+                .groupBy("kind", "customer_id", "dish").agg(F.count("*").alias("portions")))
+    best = F.array_sort(F.collect_list(F.struct((-F.col("portions")).alias("fewer"), "dish")))
+    ranked = (portions.groupBy("kind", "dish").agg(F.sum("portions").alias("portions"))
+              .groupBy("kind").agg(F.transform(best, lambda x: x["dish"]).alias("ranked")))
+    bought = portions.groupBy("kind", "customer_id").agg(F.collect_set("dish").alias("bought"))
+    new = F.slice(F.array_except("ranked", "bought"), 1, offered)
+    return bought.join(ranked, "kind").select("kind", "customer_id", F.posexplode(new).alias("place", "dish")).select(
+        "kind", "customer_id", (F.col("place") + 1).alias("suggestion"), "dish")
+
+
+RECOMMENDATIONS_SQL = """
+WITH s AS (SELECT customer_id, order_date, lower(rtrim(product_name)) AS dish
+           FROM diner_sales JOIN diner_menu USING (product_id) WHERE order_date IS NOT NULL AND product_name IS NOT NULL),
+k AS (SELECT 'offer' AS kind, * FROM s UNION ALL SELECT 'test', * FROM s WHERE order_date <= (SELECT max(order_date) FROM s) - 28),
+d AS (SELECT kind, dish, count(*) AS n FROM k GROUP BY 1, 2),
+c AS (SELECT DISTINCT kind, customer_id FROM k)
+SELECT kind, customer_id, CAST(row_number() OVER (PARTITION BY kind, customer_id ORDER BY n DESC, dish) AS INTEGER) AS suggestion, dish
+FROM c JOIN d USING (kind) ANTI JOIN k USING (kind, customer_id, dish)
+QUALIFY suggestion <= 3
+"""
+
+
+def recommendations_job(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations(*read_tables(spark, root, "diner_sales", "diner_menu"))

@@ -14,7 +14,7 @@ CASES = [
     (dispatch.reassignment_report_job, dispatch.REASSIGNMENTS_SQL), (dispatch.monthly_pay_job, dispatch.MONTHLY_PAY_SQL),
     (visits.bought_together_job, visits.BOUGHT_TOGETHER_SQL), (visits.cohort_retention_job, visits.COHORT_RETENTION_SQL),
     (kitchen.ingredient_list_job, kitchen.INGREDIENT_LIST_SQL), (ledger.daily_statement_job, ledger.DAILY_STATEMENT_SQL),
-    (ledger.reference_check_job, ledger.REFERENCE_CHECK_SQL),
+    (ledger.reference_check_job, ledger.REFERENCE_CHECK_SQL), (visits.recommendations_job, visits.RECOMMENDATIONS_SQL),
 ]
 
 
@@ -56,6 +56,18 @@ def test_visits(spark):
         assert rows(visits.cohort_retention(sold, members)) == [(day, 0, 3, 1, pytest.approx(100 / 3)), (day, 1, 3, 1, pytest.approx(100 / 3))]
 
 
+def test_recommendations(spark):
+    menu = table(spark, "diner_menu", [(i, dish, 5) for i, dish in enumerate(["Sushi", "sushi ", "ramen", "curry", "tea", "udon", None])])
+    old, new = D(2021, 3, 1), D(2021, 3, 29)
+    sales = [("a", old, 0), ("a", old, 2), ("b", old, 1), ("b", old, 3), ("b", new, 4), ("b", new, 4), ("c", new, 5), ("c", new, 6), ("d", None, 1)]
+    got = visits.recommendations(table(spark, "diner_sales", sales), menu)
+    suggested = {}
+    for kind, customer, _, dish in sorted(map(tuple, got.collect())):
+        suggested.setdefault((kind, customer), []).append(dish)
+    assert suggested == {("offer", "a"): ["tea", "curry", "udon"], ("offer", "b"): ["ramen", "udon"], ("offer", "c"): ["sushi", "tea", "curry"],
+                         ("test", "a"): ["curry"], ("test", "b"): ["ramen"]}
+
+
 def test_ingredient_list(spark):
     order = [(1, 9, 1, "2", "3, 1,1", None), (1, 9, 1, "2", "3, 1,1", None), (2, 9, 1, None, "", None), (3, 9, 2, "null", "x,3", None),
              (4, 9, 3, "1", "1", None), (5, 9, None, "", "1", None), (6, 9, 2, "", None, None)]

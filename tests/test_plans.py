@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from tavola.plans import couriers, dispatch, ingredients, kitchen, loyalty, orders, pricing, ratings, reports, visits
+from tavola.plans import couriers, dispatch, ingredients, kitchen, loyalty, orders, pricing, ratings, reports, trends, visits
 from tavola.sources.tables import read_tables
 from tests.compare import data_dir
 
@@ -24,7 +24,7 @@ def plan_text(df) -> str:
 
 def _jobs():
     found = []
-    for module in (loyalty, orders, couriers, ingredients, pricing, ratings, reports, dispatch, kitchen, visits):
+    for module in (loyalty, orders, couriers, ingredients, pricing, ratings, reports, dispatch, kitchen, trends, visits):
         for name in dir(module):
             if name.endswith("_job") and name not in {"member_flag_job", "by_duration_job"}:
                 found.append(getattr(module, name))
