@@ -178,6 +178,13 @@ def split_recipes_job(spark: SparkSession, root: str) -> DataFrame:
 
 # -- modifier pairs ---------------------------------------------------------
 
+MODIFIER_PAIRS_QUERY = """
+SELECT order_id, customer_id, pizza_id, order_time, exclusions_value, extras_value
+FROM {orders}
+LATERAL VIEW OUTER explode(split(exclusions, ',')) AS exclusions_value
+LATERAL VIEW OUTER explode(split(extras, ',')) AS extras_value"""
+
+
 def modifier_pairs(co_clean: DataFrame) -> DataFrame:
     """Every (exclusion token, extra token) pair of each cleaned pizza row.
 
@@ -185,11 +192,16 @@ def modifier_pairs(co_clean: DataFrame) -> DataFrame:
     yields max(1, exclusions) × max(1, extras) rows.  The pairs are built
     inside each row, so identical pizzas stay separate.
     """
-    return (co_clean
-            .withColumn("exclusions_value", F.explode_outer(raw_tokens("exclusions")))
-            .withColumn("extras_value", F.explode_outer(raw_tokens("extras")))
-            .select("order_id", "customer_id", "pizza_id", "order_time",
-                    "exclusions_value", "extras_value"))
+    return co_clean.sparkSession.sql(MODIFIER_PAIRS_QUERY, orders=co_clean)
+
+
+def publish_pairs_view(spark: SparkSession) -> DataFrame:
+    """Define the view of all pairs in the catalog, over whatever version the cleaned orders' table has.
+
+    It lasts as long as the catalog, so with a metastore other sessions can read it too.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {MODIFIER_PAIRS_VIEW} AS " + MODIFIER_PAIRS_QUERY.format(orders=CLEAN_ORDERS_TABLE))
+    return spark.table(MODIFIER_PAIRS_VIEW)
 
 
 MODIFIER_PAIRS_CTE = """
@@ -209,8 +221,7 @@ MODIFIER_PAIRS_SQL = f"WITH {CLEAN_ORDERS_CTE}, {MODIFIER_PAIRS_CTE} SELECT * FR
 def modifier_pairs_job(spark: SparkSession, root: str) -> DataFrame:
     """Store cleaned orders, then publish the pairs as a named view over them."""
     clean_orders_job(spark, root)
-    modifier_pairs(spark.table(CLEAN_ORDERS_TABLE)).createOrReplaceTempView(MODIFIER_PAIRS_VIEW)
-    return spark.table(MODIFIER_PAIRS_VIEW)
+    return publish_pairs_view(spark)
 
 
 # -- audit ------------------------------------------------------------------
@@ -359,11 +370,11 @@ def cleaning_run(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = dict(zip(AUDITED_TABLES, read_tables(spark, root, *AUDITED_TABLES)))
     publish_version(spark, type_audit(raw), AUDIT_TABLE)
-    orders = publish_version(spark, clean_orders(raw["customer_orders"]), CLEAN_ORDERS_TABLE)
+    publish_version(spark, clean_orders(raw["customer_orders"]), CLEAN_ORDERS_TABLE)
     deliveries = publish_version(spark, clean_deliveries(raw["runner_orders"]),
                                    CLEAN_DELIVERIES_TABLE)
     publish_version(spark, split_recipes(raw["pizza_recipes"]), RECIPES_TABLE)
     for name in ("runners", "pizza_names", "pizza_toppings"):
         publish_version(spark, raw[name], name)
-    modifier_pairs(orders).createOrReplaceTempView(MODIFIER_PAIRS_VIEW)
+    publish_pairs_view(spark)
     return deliveries

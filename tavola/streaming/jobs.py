@@ -15,15 +15,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tavola.functions.cleaning import cancellation_or_null, typed_deliveries
-from tavola.functions.dates import EPOCH, seconds_between
 from tavola.plans.cleaning import FIXED_DELIVERIES_CTE, clean_orders
 from tavola.sources.tables import RAW_SCHEMAS, stream_table
 from tavola.streaming.ranges import RangedTable
-from tavola.streaming.sinks import read_if_exists, start, stream_folder
-
-# Rows arriving this late in event time still count once: state for
-# de-duplication is kept this long behind the latest event time seen.
-LATE_ROWS_ALLOWED = "3 days"
+from tavola.streaming.sinks import start, stream_folder
 
 
 # -- ingest cleaned orders ----------------------------------------------------
@@ -83,154 +78,103 @@ def deliveries_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     return table.read().select(*DELIVERY_COLUMNS)
 
 
-# -- windowed counts from per-batch increments -------------------------------
+# -- totals that count every key once -------------------------------------------
+#
+# Two tables each: what was seen, with the batch that brought it first, and the totals.
+# A batch adds to the totals only what no earlier one brought.  If it is repeated after a
+# failure, each table skips it if it has it, so nothing counts twice, however late it comes.
 
-def event_time(ts) -> F.Column:
-    """A zone-less timestamp as the zoned TIMESTAMP watermarks require.
+WINDOW = ["window_start", "window_end"]
+SEEN_ORDERS = T.StructType([T.StructField("order_id", T.LongType()), *[T.StructField(c, T.TimestampNTZType()) for c in WINDOW],
+                            T.StructField("_batch", T.LongType())])
+HOURLY_SCHEMA = T.StructType([*[T.StructField(c, T.TimestampNTZType()) for c in WINDOW],
+                              T.StructField("pizzas", T.LongType()), T.StructField("orders", T.LongType())])
+DAILY_SCHEMA = T.StructType([T.StructField("pickup_day", T.DateType()), T.StructField("delivered_orders", T.LongType()),
+                             T.StructField("total_km", T.DoubleType())])
+DAYS_TOGETHER = 366  # totals of so many days are rewritten at once
 
-    Built from epoch seconds, so the instant does not depend on the session
-    time zone.
-    """
-    return F.timestamp_seconds(seconds_between(F.lit(EPOCH).cast("timestamp_ntz"), ts))
 
+def first_seen(rows: DataFrame) -> DataFrame:
+    """Distinct rows, each with the first ``_batch`` that brought it."""
+    return rows.groupBy(*[c for c in rows.columns if c != "_batch"]).agg(F.min("_batch").alias("_batch"))
 
-def write_increments(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Store one micro-batch's increments under ``batch=<id>``.
 
-    Increments hold one row per window the batch touched, a number bounded
-    by the batch's time span rather than its size, so one file suffices.  A
-    replayed batch overwrites its own folder and cannot count twice.
-    """
-    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-
-
-def _increments(folder: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_increments(batch, folder, batch_id)
-    return sink
-
-
-def _sum_increments(spark: SparkSession, folders: list[str], keys: list[str],
-                    measures: dict[str, T.DataType]) -> DataFrame | None:
-    parts = [read_if_exists(spark, f) for f in folders]
-    parts = [p for p in parts if p is not None]
-    if not parts:
-        return None
-    filled = [p.select(*keys, *[(F.col(m) if m in p.columns else F.lit(None)).cast(t).alias(m)
-                                for m, t in measures.items()]) for p in parts]
-    union = filled[0]
-    for p in filled[1:]:
-        union = union.unionByName(p)
-    return union.groupBy(*keys).agg(*[F.sum(m).cast(t).alias(m) for m, t in measures.items()])
-
-
-def hourly_windows_stream(spark: SparkSession, source: str, folder: str,
-                          available_now: bool = True,
-                          lateness: str = LATE_ROWS_ALLOWED) -> list[StreamingQuery]:
-    """Maintain pizza and distinct-order counts per hour of order time.
-
-    Two queries over the same files.  One adds each batch's rows per hour.
-    The other keeps the (order, hour) keys seen in Spark's state store, drops
-    repeats with ``dropDuplicates`` and adds the new keys per hour; the
-    watermark keeps keys for ``lateness`` of event time, so rows that late
-    still count once and older state is evicted.  Each batch writes only the
-    increments of the hours it touched.
-    """
-    hour = F.window("order_time", "1 hour")
-    rows = (stream_table(spark, source, "customer_orders")
-            .where(F.col("order_time").isNotNull())
-            .select("order_id", hour.start.alias("window_start"), hour.end.alias("window_end")))
+def hourly_table(spark: SparkSession, folder: str) -> RangedTable:
+    return RangedTable(spark, f"{folder}/windows", HOURLY_SCHEMA, DAYS_TOGETHER, "unix_date(to_date(window_start))")
 
-    def pizzas(batch: DataFrame, batch_id: int) -> None:
-        write_increments(batch.groupBy("window_start", "window_end")
-                         .agg(F.count(F.lit(1)).alias("pizzas")),
-                         f"{folder}/increments/pizzas", batch_id)
 
-    first_seen = (rows.withColumn("_event", event_time("window_start"))
-                  # Events are hour starts, and rows at the watermark are dropped.
-                  .withWatermark("_event", f"{lateness} 1 hour")
-                  .dropDuplicates(["order_id", "_event"]))
+def _hourly_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*WINDOW).agg(F.sum("pizzas").alias("pizzas"), F.sum("orders").alias("orders"))
 
-    def orders(batch: DataFrame, batch_id: int) -> None:
-        write_increments(batch.groupBy("window_start", "window_end")
-                         .agg(F.count(F.lit(1)).alias("orders")),
-                         f"{folder}/increments/orders", batch_id)
 
-    return [start(rows, f"{folder}/checkpoint/pizzas", available_now, foreach_batch=pizzas),
-            start(first_seen, f"{folder}/checkpoint/orders", available_now, foreach_batch=orders)]
+def hourly_windows_stream(spark: SparkSession, source: str, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Keep a table of pizzas and distinct orders per hour of order time; ``hourly_windows`` reads it."""
+    seen, windows = RangedTable(spark, f"{folder}/seen", SEEN_ORDERS), hourly_table(spark, folder)
+    hour = F.window("order_time", "1 hour")
+    rows = (stream_table(spark, source, "customer_orders").where(F.col("order_time").isNotNull())
+            .select("order_id", hour.start.alias("window_start"), hour.end.alias("window_end")))
 
+    def count(batch: DataFrame, batch_id: int) -> None:
+        seen.update(batch.where("order_id is not null").withColumn("_batch", F.lit(batch_id).cast("long")), batch_id, first_seen)
+        new = seen.written(batch_id).where(F.col("_batch") == batch_id)
+        news = (batch.select(*WINDOW, F.lit(1).alias("pizzas"), F.lit(0).alias("orders"))
+                .unionAll(new.select(*WINDOW, F.lit(0), F.lit(1))))
+        windows.update(_hourly_totals(news), batch_id, _hourly_totals)
 
-HOURLY_COLUMNS = {"pizzas": T.LongType(), "orders": T.LongType()}
+    return start(rows, f"{folder}/checkpoint", available_now, foreach_batch=count)
 
 
 def hourly_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly table: increments of both queries summed per hour."""
-    keys = ["window_start", "window_end"]
-    table = _sum_increments(spark, [f"{folder}/increments/pizzas", f"{folder}/increments/orders"],
-                            keys, HOURLY_COLUMNS)
-    if table is None:
-        return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, "
-                                         "pizzas bigint, orders bigint")
-    return table.select(*keys, F.coalesce("pizzas", F.lit(0)).alias("pizzas"),
-                        F.coalesce("orders", F.lit(0)).alias("orders"))
+    """The hours with orders so far, one row each."""
+    return hourly_table(spark, folder).read()
 
 
 def orders_hourly_stream_job(spark: SparkSession, root: str) -> DataFrame:
     folder = stream_folder(spark, "orders_hourly", root)
-    for query in hourly_windows_stream(spark, root, folder):
-        query.awaitTermination()
+    hourly_windows_stream(spark, root, folder).awaitTermination()
     return hourly_windows(spark, folder)
 
 
-# -- daily deliveries -----------------------------------------------------------
+def daily_table(spark: SparkSession, folder: str) -> RangedTable:
+    return RangedTable(spark, f"{folder}/days", DAILY_SCHEMA, DAYS_TOGETHER, "unix_date(pickup_day)")
 
-def daily_deliveries_stream(spark: SparkSession, source: str, folder: str,
-                            available_now: bool = True) -> list[StreamingQuery]:
-    """Maintain delivered orders and kilometres per pickup day.
 
-    One query de-duplicates whole delivered rows in the state store and adds
-    their kilometres per day; the other de-duplicates (order, day) keys and
-    adds the new orders per day.  Resends may arrive arbitrarily late, so the
-    keys are kept without a watermark (on a cluster, use the RocksDB state
-    store provider so this state lives on executor disks, not in memory).
-    """
-    rows = (typed_deliveries(stream_table(spark, source, "runner_orders"),
-                             cancellation_or_null("cancellation"))
-            .where(F.col("cancellation").isNull() & F.col("pickup_time").isNotNull())
-            .withColumn("pickup_day", F.to_date("pickup_time")))
+def _daily_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("pickup_day").agg(
+        F.sum("delivered_orders").alias("delivered_orders"), F.sum("total_km").alias("total_km"))
 
-    def kilometres(batch: DataFrame, batch_id: int) -> None:
-        write_increments(batch.groupBy("pickup_day").agg(F.sum("distance").alias("total_km")),
-                         f"{folder}/increments/km", batch_id)
 
-    def delivered(batch: DataFrame, batch_id: int) -> None:
-        write_increments(batch.groupBy("pickup_day")
-                         .agg(F.count(F.lit(1)).alias("delivered_orders")),
-                         f"{folder}/increments/orders", batch_id)
+def daily_deliveries_stream(spark: SparkSession, source: str, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Keep a table of delivered orders and kilometres per pickup day; ``daily_deliveries`` reads it.
 
-    return [start(rows.dropDuplicates(DELIVERY_COLUMNS), f"{folder}/checkpoint/km", available_now,
-                   foreach_batch=kilometres),
-            start(rows.dropDuplicates(["order_id", "pickup_day"]), f"{folder}/checkpoint/orders",
-                   available_now, foreach_batch=delivered)]
+    A delivered row that is sent again counts once; several rows of an order count as one order a day.
+    """
+    seen, days = RangedTable(spark, f"{folder}/seen", UPSERT_SCHEMA), daily_table(spark, folder)
+    rows = (typed_deliveries(stream_table(spark, source, "runner_orders"), cancellation_or_null("cancellation"))
+            .where("cancellation is null and pickup_time is not null and order_id is not null"))
 
+    def count(batch: DataFrame, batch_id: int) -> None:
+        seen.update(batch.select(*DELIVERY_COLUMNS, F.lit(batch_id).cast("long").alias("_batch")), batch_id, first_seen)
+        is_new = F.col("_batch") == batch_id
+        # An order's rows share a range, so all that is known of an order of this batch was rewritten with it.
+        news = (seen.written(batch_id).groupBy("order_id", F.to_date("pickup_time").alias("pickup_day"))
+                .agg(F.min("_batch").alias("_batch"), F.max("_batch").alias("_last"),
+                     F.coalesce(F.sum(F.when(is_new, F.col("distance"))), F.lit(0.0)).alias("total_km"))
+                .where(F.col("_last") == batch_id)
+                .select("pickup_day", is_new.cast("long").alias("delivered_orders"), "total_km"))
+        days.update(_daily_totals(news), batch_id, _daily_totals)
 
-DAILY_COLUMNS = {"delivered_orders": T.LongType(), "total_km": T.DoubleType()}
+    return start(rows, f"{folder}/checkpoint", available_now, foreach_batch=count)
 
 
 def daily_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily table: increments of both queries summed per pickup day."""
-    table = _sum_increments(spark, [f"{folder}/increments/orders", f"{folder}/increments/km"],
-                            ["pickup_day"], DAILY_COLUMNS)
-    if table is None:
-        return spark.createDataFrame([], "pickup_day date, delivered_orders bigint, total_km double")
-    return table.select("pickup_day", F.coalesce("delivered_orders", F.lit(0)).alias("delivered_orders"),
-                        F.coalesce("total_km", F.lit(0.0)).alias("total_km"))
+    """The days with deliveries so far, one row each."""
+    return daily_table(spark, folder).read()
 
 
 def deliveries_daily_stream_job(spark: SparkSession, root: str) -> DataFrame:
     folder = stream_folder(spark, "deliveries_daily", root)
-    for query in daily_deliveries_stream(spark, root, folder):
-        query.awaitTermination()
+    daily_deliveries_stream(spark, root, folder).awaitTermination()
     return daily_deliveries(spark, folder)
 
 

@@ -1,6 +1,6 @@
-"""A table keyed by order that streams update, batch by batch, without ever losing a row.
+"""A table that streams update, batch by batch, without ever losing a row.
 
-Its rows lie in ranges of order ids.  A batch rewrites the ranges it touches into a
+Its rows lie in ranges of order ids, or of another number that a row has.  A batch rewrites the ranges it touches into a
 folder of its own, and then stores which folder holds each range's rows now.  Only
 this last step makes the new rows count, so that a job stopped before it leaves the
 table as it was.  A batch repeated after it changes nothing.  Ids rise with arrival, so most batches touch few ranges.
@@ -22,10 +22,12 @@ PLACES = T.StructType([T.StructField("id_range", T.LongType()), T.StructField("w
 
 
 class RangedTable:
-    """One row per ``order_id``, in ``folder``."""
+    """Rows in ``folder``, in ranges of ``width`` of the SQL expression ``number``, which is never null."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, width: int = RANGE_WIDTH) -> None:
-        self.spark, self.folder, self.schema, self.width = spark, folder.rstrip("/"), schema, width
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, width: int = RANGE_WIDTH,
+                 number: str = "order_id") -> None:
+        self.spark, self.folder, self.schema = spark, folder.rstrip("/"), schema
+        self.width, self.number = width, number
 
     def places(self) -> tuple[int, dict[int, int]]:
         """The last batch, -1 if there is none yet, and for each range the batch that wrote it; one entry per range."""
@@ -51,12 +53,16 @@ class RangedTable:
     def read(self) -> DataFrame:
         return self._rows(self.places()[1])
 
+    def written(self, batch: int) -> DataFrame:
+        """All rows of the ranges that ``batch``, the last one, has rewritten."""
+        return self._rows({r: by for r, by in self.places()[1].items() if by == batch})
+
     def update(self, news: DataFrame, batch: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Bring in the rows of a batch, unless that was done before; ``merge`` makes one row per order of old and new ones."""
+        """Bring in the rows of a batch, unless that was done before; ``merge`` makes one row per key of old and new ones."""
         last, places = self.places()
         if batch <= last:
             return
-        id_range: Column = F.floor(F.col("order_id") / self.width).cast("long")
+        id_range: Column = F.floor(F.expr(self.number) / self.width).cast("long")
         touched = [r[0] for r in news.select(id_range.alias("id_range")).distinct().collect()]
         old = self._rows({r: places[r] for r in touched if r in places})
         rows = merge(old.unionByName(news)).select(*self.schema.names).withColumn("id_range", id_range)

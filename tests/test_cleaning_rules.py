@@ -8,6 +8,7 @@ from tavola.functions import cleaning as C
 from tavola.functions.dates import minutes_crossed, sunday_week
 from tavola.plans import cleaning
 from tavola.sources.tables import RAW_SCHEMAS
+from tests.compare import data_dir
 
 
 def test_measures(spark):
@@ -111,7 +112,6 @@ def test_time_arithmetic_ignores_session_time_zone(spark):
 
 def test_cleaning_laws_on_odd_rows(spark):
     from tavola.sources.tables import read_table
-    from tests.compare import data_dir
 
     co = read_table(spark, data_dir("odd"), "customer_orders")
     once = cleaning.clean_orders(co)
@@ -141,3 +141,8 @@ def test_unreadable_values_are_those_the_strict_retype_fails_on(spark, column, v
         assert found == [(column, value, 2)]
         with pytest.raises(Exception, match=f"runner_orders.{column}: cannot convert"):
             cleaning.retype_strict(ro).collect()
+
+
+def test_pairs_view_outlives_its_session(spark):
+    pairs = cleaning.modifier_pairs_job(spark, data_dir("odd")).count()
+    assert spark.newSession().table(cleaning.MODIFIER_PAIRS_VIEW).count() == pairs > 0

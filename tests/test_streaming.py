@@ -148,6 +148,29 @@ def test_upsert_loses_nothing_when_stopped(spark, source_dir, monkeypatch):
         assert found == {i: 1 for i in range(11)} | {3: 2, 20: 2}
 
 
+@pytest.mark.parametrize("part", ["seen", "windows"])
+def test_hourly_counts_stay_right_when_stopped(spark, source_dir, monkeypatch, part):
+    """Orders made up for this test; the second file repeats one, a week late, and adds another."""
+    switch = RangedTable._switch
+
+    def stop(table, *args):
+        switch(table, *args)
+        if table.folder.endswith(part):
+            raise RuntimeError("stopped")
+
+    for number, ids in enumerate([[1, 2], [2, 3]]):
+        rows = spark.createDataFrame([(i,) for i in ids], "order_id long").selectExpr(
+            "order_id", "1L customer_id", "1L pizza_id", "'' exclusions", "'' extras",
+            "timestamp_ntz'2022-01-10 10:05:00' + make_dt_interval(if(order_id = 1, 7, 0)) order_time")
+        rows.write.parquet(f"{source_dir}/customer_orders-{number}.parquet")
+        monkeypatch.setattr(RangedTable, "_switch", stop)
+        with pytest.raises(Exception, match="stopped"):
+            S.orders_hourly_stream_job(spark, source_dir)
+        monkeypatch.undo()
+        found = S.orders_hourly_stream_job(spark, source_dir)
+        assert sorted((r["pizzas"], r["orders"]) for r in found.collect()) == [[(1, 1), (1, 1)], [(1, 1), (3, 2)]][number]
+
+
 @pytest.mark.parametrize("first", ["customer_orders", "runner_orders"])
 def test_tracking_is_the_same_whichever_stream_is_ahead(spark, source_dir, first):
     files = {t: _split_copy(spark, t, source_dir, 3) for t in ("customer_orders", "runner_orders")}
