@@ -5,7 +5,8 @@ beyond ASCII counts as a letter.  A benchmark item's windows are its runs of 13
 consecutive words; an item of fewer words is one window.  A document word is
 hit when it lies in an occurrence of any window.
 
-All documents are scanned once, against a hash table of benchmark n-grams.  To
+All documents are scanned against a hash table of benchmark n-grams, a very large
+benchmark's in parts.  To
 keep the scan cheap, only every few words one half-window n-gram is looked up:
 the spacing is such that each full window contains one of them whole.  Where
 one is found, the windows around it are compared word for word.
@@ -13,6 +14,8 @@ one is found, the windows around it are compared word for word.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +24,9 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A document is contaminated if at least one in so many of its words is hit.
 CONTAMINATED_ONE_IN = 20
-# The benchmark is held in memory by every task; a larger one is refused.
-MAX_WINDOWS = 2_000_000
+# Every task holds a part of the benchmark of about so many bytes; documents are scanned once for each part.
+PART_BYTES = 128 << 20
+ROW_BYTES = 100  # what a window takes besides its characters
 
 
 def words_of(text: Column) -> Column:
@@ -64,33 +68,21 @@ def _grams(words: Column, size: int, every: int) -> Column:
                            F.xxhash64(F.slice(words, i, F.lit(half))).alias("gram")))
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
-                  window: int = WINDOW) -> DataFrame:
-    """One row per row of ``docs``: ``key``, ``n_words``, ``hits`` and ``items``.
+def _overlaps(docs: DataFrame, windows: DataFrame, sizes: list[int]) -> DataFrame:
+    """Where any of ``windows`` occurs in ``docs`` (``row``, ``key``, ``words``).
 
-    ``hits`` are the (start, end) word positions, end exclusive, of every
-    benchmark window in the document, sorted; ``items`` the sorted ids, as
-    strings, of the benchmark items they come from.  Repeated rows and repeated
-    or null keys each keep their row; null texts have no words.  Null and
-    wordless benchmark texts have no windows.  A benchmark of more than
-    ``MAX_WINDOWS`` windows is refused, as every task holds them in memory.
+    A row for every occurrence, with its ``span`` and the items ``found``, and one for every document,
+    with ``n_words``.
     """
-    windows = benchmark_windows(benchmark, window)
-    sizes = {r["size"]: r["count"] for r in windows.groupBy("size").count().collect()}  # ``window`` rows at most
-    if sum(sizes.values()) > MAX_WINDOWS:
-        raise ValueError(f"the benchmark has more than {MAX_WINDOWS} windows")
-
     # An entry at place 0 stands for the document itself, so that it stays without hits.
     itself = F.array(F.struct(F.lit(0).alias("size"), F.lit(0).alias("at"), F.lit(0).cast("long").alias("gram")))
-    looked_up = F.concat(itself, *[_grams(F.col("words"), n, n - _half(n) + 1) for n in sorted(sizes)])
+    looked_up = F.concat(itself, *[_grams(F.col("words"), n, n - _half(n) + 1) for n in sizes])
     inner = F.concat(F.array().cast("array<struct<size:int,at:int,gram:bigint>>"), *[
-        F.when(F.col("size") == n, _grams(F.split("window", " "), n, 1)).otherwise(F.array()) for n in sorted(sizes)])
+        F.when(F.col("size") == n, _grams(F.split("window", " "), n, 1)).otherwise(F.array()) for n in sizes])
     known = (windows.select(F.explode(inner).alias("g"))
              .select(F.col("g.size").alias("known_size"), F.col("g.gram").alias("known_gram")).distinct())
 
-    found = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
-                         words_of(F.col(text)).alias("words"))
-             .select("row", "key", "words", F.explode(looked_up).alias("g"))
+    found = (docs.select("row", "key", "words", F.explode(looked_up).alias("g"))
              .join(F.broadcast(known), (F.col("g.gram") == F.col("known_gram"))
                    & (F.col("g.size") == F.col("known_size")), "left")
              .where((F.col("g.at") == 0) | F.col("known_gram").isNotNull()))
@@ -110,9 +102,34 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", key
     start = F.col("w.start") - 1
     span = F.when(F.col("known_window").isNotNull(),
                   F.struct(start.alias("start"), (start + F.col("size")).alias("end")))
-    return (checked.groupBy("row").agg(
+    return checked.select("row", "key", "n_words", span.alias("span"), "found")
+
+
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
+                  window: int = WINDOW, part_bytes: int = PART_BYTES) -> DataFrame:
+    """One row per row of ``docs``: ``key``, ``n_words``, ``hits`` and ``items``.
+
+    ``hits`` are the (start, end) word positions, end exclusive, of every
+    benchmark window in the document, sorted; ``items`` the sorted ids, as
+    strings, of the benchmark items they come from.  Repeated rows and repeated
+    or null keys each keep their row; null texts have no words.  Null and
+    wordless benchmark texts have no windows.  Of a benchmark larger than
+    ``part_bytes``, every task holds one part at a time.
+    """
+    windows = benchmark_windows(benchmark, window)
+    weight = F.octet_length("window") + F.octet_length(F.array_join("items", ",")) + ROW_BYTES
+    sizes = {r["size"]: r["bytes"] for r in  # ``window`` rows at most
+             windows.groupBy("size").agg(F.sum(weight).alias("bytes")).collect()}
+    parts = max(1, -(-sum(sizes.values()) // part_bytes))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
+                       words_of(F.col(text)).alias("words"))
+    if parts > 1:  # rows keep their numbers over all scans
+        rows, windows = rows.checkpoint(), windows.checkpoint()
+    part = F.pmod(F.xxhash64("window"), F.lit(parts))
+    scans = [_overlaps(rows, windows.where(part == n) if parts > 1 else windows, sorted(sizes)) for n in range(parts)]
+    return (reduce(DataFrame.unionAll, scans).groupBy("row").agg(
         F.max("key").alias(key), F.max("n_words").cast("long").alias("n_words"),
-        F.array_sort(F.collect_set(span)).alias("hits"),
+        F.array_sort(F.collect_set("span")).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("found")))).alias("items")).drop("row"))
 
 

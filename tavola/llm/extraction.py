@@ -12,7 +12,7 @@ takes nothing with it.
 
 What an element says of itself shifts this: a ``nav`` or a ``class="sidebar"`` needs to
 hold most of a page's text to be judged like others, and the text that an ``article``
-holds itself always stays.
+holds itself always stays.  Readers' comments and adverts that are named so go however much they hold.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ MUCH_TEXT = 500  # characters; a branch with these and half of its page's text i
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>"
     r"|<(script|style|noscript|template|textarea|svg|iframe|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)", re.I | re.S)
+    # A ">" within a quoted value doesn't end a tag.
+    r"""|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)""", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements that hold others and so are nodes of the style tree.
 CONTAINERS = {"html", "head", "body", "div", "section", "article", "main", "aside", "nav", "header", "footer", "form",
@@ -50,6 +51,10 @@ NOT_CONTENT_NAMES = {
     "comments", "cookie", "cookies", "consent", "notice", "newsletter", "subscribe", "signup", "login", "share",
     "sharing", "social", "related", "popup", "modal", "pagination", "pager", "toolbar", "widget", "search",
     "disqus", "replies", "complementary", "contentinfo"}
+# Of those, names that leave no doubt.
+ADVERT_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo"}
+COMMENT_NAMES = {"comment", "comments", "replies", "disqus"}
+MAYBE_ADVERT = re.compile("ad|sponsor|promo", re.I)
 CONTENT_NAMES = {"content", "main", "article", "post", "story", "entry"}
 # Names that tell what is beside an element, such as ``has-sidebar``.
 BESIDE = re.compile(r"\b(?:has|with|without|no)[-_]+[a-z]+")
@@ -66,6 +71,7 @@ class Branch:
         named = (tag in NEVER_CONTENT or bool(words & NOT_CONTENT_NAMES and not words & CONTENT_NAMES)
                  or (tag == "header" and not self.inside_content))
         self.doubtful = named and tag not in ("html", "body")
+        self.never = self.doubtful and bool(words & (ADVERT_NAMES | COMMENT_NAMES)) and not words & CONTENT_NAMES
         self.cut = False
         self.size = 0  # characters of text in the whole branch
         self.texts: list[str] = []
@@ -75,6 +81,10 @@ class Branch:
         return xxh3_64_intdigest("\n".join(self.texts), self.path) >> 1
 
 
+def _names(attributes: str) -> str:
+    return " ".join(next(filter(None, n), "") for n in NAMES.findall(attributes)) if attributes else ""
+
+
 def blocks(page: str) -> tuple[list[tuple[Branch, str]], list[Branch]]:
     """Blocks of text in page order, each with its branch, and all branches, parents first."""
     root = Branch("", "", None)
@@ -88,29 +98,47 @@ def blocks(page: str) -> tuple[list[tuple[Branch, str]], list[Branch]]:
         parts.clear()
 
     at = 0
+    # The paragraph or phrase that is an advert, how many of its kind are open and how many blocks within.
+    advert, depth, inner = "", 0, 0
     for match in MARKUP.finditer(page):
-        parts.append(page[at:match.start()])
+        if not advert:
+            parts.append(page[at:match.start()])
         at = match.end()
         tag = (match[3] or "").lower()
+        if advert:
+            if tag == advert and (match[2] or tag not in BLOCKS):
+                depth += -1 if match[2] else 1
+            elif tag in BLOCKS and tag not in VOID:
+                inner += -1 if match[2] else 1
+            if tag in CONTAINERS or inner < 0 or inner and advert in BLOCKS:
+                depth = 0  # it wasn't closed
+            if depth:
+                continue
+            advert = ""
+            if match[2] and tag not in CONTAINERS and tag not in BLOCKS:
+                continue
+        if (match[4] and not match[2] and tag not in CONTAINERS and tag not in VOID and MAYBE_ADVERT.search(match[4])
+                and ADVERT_NAMES.intersection(re.split(r"[^a-z]+", _names(match[4]).lower()))):
+            advert, depth, inner = tag, 1, 0
         if tag in CONTAINERS:
             end_block()
             if not match[2]:
-                names = " ".join(next(filter(None, n), "") for n in NAMES.findall(match[4])) if match[4] else ""
-                stack.append(Branch(tag, re.sub(r"\d+", "0", names), stack[-1]))
+                stack.append(Branch(tag, re.sub(r"\d+", "0", _names(match[4])), stack[-1]))
                 branches.append(stack[-1])
             elif any(b.tag == tag for b in stack):
                 while stack.pop().tag != tag:
                     pass
         elif tag in BLOCKS:
             end_block()
-    parts.append(page[at:])
+    if not advert:
+        parts.append(page[at:])
     end_block()
     for b in reversed(branches):
         b.size += sum(map(len, b.texts))
         if b.parent:
             b.parent.size += b.size
     for b in branches[1:]:
-        b.cut = b.parent.cut or b.doubtful and (b.size < MUCH_TEXT or 2 * b.size < root.size)
+        b.cut = b.parent.cut or b.never or b.doubtful and (b.size < MUCH_TEXT or 2 * b.size < root.size)
     return found, branches
 
 

@@ -40,11 +40,13 @@ def test_same_as_brute_force(spark):
              enumerate((k, j) for k in range(9) for j in (0, 1, 2, 3, 4, 5, 8))]
     docs += [(500, None), (501, ""), (502, "?!"), (503, items[2][1].upper()), (503, items[2][1].upper()),
              (None, items[0][1]), (504, "word " * 30_000 + items[1][1])]
-    result = D.contamination(spark.createDataFrame(docs, "doc_id long, text string"),
-                             spark.createDataFrame(items, "item_id long, text string")).collect()
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    result = D.contamination(*tables).collect()
     key = lambda r: (r[0] is None, r)
     expected = sorted(((d, *brute_force(t, items)) for d, t in docs), key=key)
     assert sorted((tuple(r) for r in result), key=key) == expected
+    order = lambda rows: sorted(map(repr, rows.collect()))
+    assert order(D.find_overlaps(*tables, part_bytes=4000)) == order(D.find_overlaps(*tables))  # scanned in parts
 
 
 def test_only_contaminated_documents_go(spark):

@@ -46,6 +46,22 @@ def test_names_do_not_outweigh_differing_text(spark):
     assert got == {2 * i + k: (f"Story {i}", " ".join([f"Long {i}"] * 100))[k] for i in range(30) for k in (0, 1)}
 
 
+def test_comments_adverts_and_quoted_markup_go(spark):
+    # Comments and adverts made up for this test.
+    cases = [
+        (f"<article>News</article><div class='comments'>{'I agree. ' * 100}</div>", "News"),
+        ("<p>One</p><p class='advert'>Buy <b>now</b></p><p>Two</p>", "One\nTwo"),
+        ("<p>One</p><p class='advert'>Buy<p>Two", "One\nTwo"),
+        ("<p>One <span class=ad>Buy <span>it</span> now</span>two</p>", "One two"),
+        ("<div><span class='ad'>Buy</div><p>Two</p>", "Two"),
+        ("<p><span class='ad'>Buy</p><p>Two</p><a class='ad'><p>Buy</p></a><p>Three</p>", "Two\nThree"),
+        ("<p>See <a title='a > b' href=\"x>y\">link</a> <b title=\"c>here</b></p>", "See link here"),
+        ("<p class='shadow address'>Real</p>", "Real"),
+    ]
+    got = texts(spark, [(i, f"http://{i}.example/", page) for i, (page, _) in enumerate(cases)])
+    assert got == {i: text for i, (_, text) in enumerate(cases)}
+
+
 def test_articles_of_the_tables(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
     whole = {r["page_id"]: r["html"] for r in pages.collect()}
