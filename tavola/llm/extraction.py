@@ -30,6 +30,8 @@ LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 3  # two pages with the same text may be copies of each other
 MUCH_TEXT = 500  # characters; a branch with these and half of its page's text is no mere menu or notice
 
+HOST_PARTS = 32  # tasks that may share the pages of one host
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>"
     r"|<(script|style|noscript|template|textarea|svg|iframe|select|title)\b.*?(?:</\1\s*>|\Z)"
@@ -191,7 +193,8 @@ def extract(pages: DataFrame, least: float = LEAST_IMPORTANCE) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
     common = (repeated_contents(page_nodes(pages)).where(F.col("importance") < least)
-              .groupBy("host").agg(F.collect_set("content").alias("common")))
+              .groupBy("host").agg(F.collect_set("content").alias("common"))
+              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PARTS - 1).cast("long")))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +209,9 @@ def extract(pages: DataFrame, least: float = LEAST_IMPORTANCE) -> DataFrame:
                                              ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (pages.select("page_id", "url", "html", host.alias("host")).join(common, "host", "left")
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS))
+    return (pages.select("page_id", "url", "html", host.alias("host"), part.alias("part"))
+            .join(common, ["host", "part"], "left")
             .select("page_id", "url", "html", "common").mapInArrow(run, f"page_id {kind}, url string, text string"))
 
 
