@@ -30,7 +30,7 @@ from tavola.functions.numbers import (
     sql_rounded_mean,
     sql_rounded_ratio,
 )
-from tavola.operators.relational import with_grand_total
+from tavola.operators.relational import dealt, with_grand_total
 from tavola.plans.cleaning import FIXED_DELIVERIES_CTE, RECODED_DELIVERIES_CTE
 from tavola.sources.tables import read_tables
 
@@ -57,7 +57,7 @@ def distinct_fixed(ro: DataFrame) -> DataFrame:
     which would otherwise shuffle the de-duplicated rows a second time.
     """
     typed = typed_deliveries(ro, cancellation_or_null("cancellation"))
-    return typed.repartition("order_id").distinct()
+    return dealt(typed, "order_id", like=ro).distinct()
 
 
 def delivered_rows(ro: DataFrame) -> DataFrame:
@@ -66,8 +66,8 @@ def delivered_rows(ro: DataFrame) -> DataFrame:
 
 def order_times(co: DataFrame) -> DataFrame:
     """order_id → earliest non-null order_time and pizza rows of each order."""
-    return co.groupBy("order_id").agg(F.min("order_time").alias("order_time"),
-                                      F.count(F.lit(1)).alias("pizzas"))
+    return dealt(co, "order_id").groupBy("order_id").agg(F.min("order_time").alias("order_time"),
+                                                         F.count(F.lit(1)).alias("pizzas"))
 
 
 # -- sign-ups -------------------------------------------------------------
@@ -232,7 +232,8 @@ def customer_distance_fixed(co: DataFrame, ro: DataFrame) -> DataFrame:
     per_order = (delivered_rows(ro).where(F.col("distance").isNotNull())
                  .groupBy("order_id")
                  .agg(exact_ratio(F.sum(exact("distance")), F.count("distance")).alias("km")))
-    owners = co.where(F.col("customer_id").isNotNull()).select("customer_id", "order_id").distinct()
+    owners = (dealt(co, "order_id").where(F.col("customer_id").isNotNull())
+              .select("customer_id", "order_id").distinct())
     per_customer = owners.join(per_order, "order_id", "inner")
     return per_customer.groupBy("customer_id").agg(
         round_half_up(F.try_divide(F.sum("km"), F.count("km").cast("decimal(20,0)")), 2)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tavola.functions.cleaning import list_or_null
 from tavola.functions.dates import weekday_sunday_first
 from tavola.functions.lists import token_count
+from tavola.operators.relational import dealt
 from tavola.plans.couriers import delivered_rows, distinct_fixed
 from tavola.sources.tables import read_tables
 
@@ -36,12 +37,13 @@ def delivery_minutes_model(co: DataFrame, ro: DataFrame) -> DataFrame:
     error is never worse than the distance line's.  Predictions are clipped
     at zero, which can only reduce the error of positive durations.
     """
-    times = co.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    times = dealt(co, "order_id").groupBy("order_id").agg(F.min("order_time").alias("order_time"))
     rows = (delivered_rows(ro).where(F.col("distance").isNotNull() & (F.col("duration") > 0))
             .join(times, "order_id", "left")
             .withColumn("hour", F.coalesce(F.hour("order_time"), F.lit(24)))
             .withColumn("weekday", F.coalesce(weekday_sunday_first("order_time"), F.lit(0)))
-            .withColumn("label", F.col("duration").cast("double")))
+            .withColumn("label", F.col("duration").cast("double"))
+            .checkpoint())  # the means and the rows with them both read these
     runner_mean = rows.groupBy("runner_id").agg(F.avg("label").alias("runner_mean"))
     overall = rows.agg(F.avg("label").alias("overall_mean"))
     # Both fits and the scoring pass read these rows; checkpointing them to
@@ -87,7 +89,7 @@ def order_features(co: DataFrame, ro: DataFrame) -> DataFrame:
     built per (customer, day) first and only then accumulated over days, so
     a customer with a large share of orders is spread over many tasks.
     """
-    per_order = co.groupBy("order_id").agg(
+    per_order = dealt(co, "order_id").groupBy("order_id").agg(
         F.min("customer_id").alias("customer_id"),
         F.min("order_time").alias("order_time"),
         F.count(F.lit(1)).alias("pizzas"),
@@ -98,7 +100,8 @@ def order_features(co: DataFrame, ro: DataFrame) -> DataFrame:
     orders = (per_order.join(status, "order_id", "left")
               .withColumn("cancelled", (1 - F.col("_delivered")).cast("double"))
               .withColumn("day", F.to_date("order_time")))
-    known = orders.where(F.col("customer_id").isNotNull() & F.col("order_time").isNotNull())
+    known = dealt(orders.where(F.col("customer_id").isNotNull() & F.col("order_time").isNotNull()),
+                  "customer_id", "day", like=ro)
     in_day = (Window.partitionBy("customer_id", "day").orderBy("order_time", "order_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     known = (known.withColumn("_before_in_day", F.count(F.lit(1)).over(in_day))

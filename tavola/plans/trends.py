@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.cleaning import folded, is_delivered
 from tavola.functions.dates import EPOCH, seconds_between
+from tavola.operators.relational import dealt
 from tavola.plans.cleaning import FIXED_DELIVERIES_CTE
 from tavola.plans.couriers import PERIOD_ANCHOR, delivered_rows, order_times
 from tavola.plans.loyalty import matched_sales
@@ -62,10 +63,10 @@ def cancellation_losses(co: DataFrame, pn: DataFrame, ro: DataFrame, prices: dic
     Both tables are first reduced to a row per order.
     """
     reason = F.lower(F.trim("cancellation"))
-    handed = ro.groupBy("order_id").agg(
+    handed = dealt(ro, "order_id").groupBy("order_id").agg(
         F.bool_or(is_delivered("cancellation")).alias("out"), F.bool_or(reason.startswith("restaurant")).alias("restaurant"),
         F.bool_or(reason.startswith("customer")).alias("customer"))
-    ordered = co.join(pn, "pizza_id", "left").groupBy("order_id").agg(
+    ordered = dealt(co.join(pn, "pizza_id", "left"), "order_id", like=co).groupBy("order_id").agg(
         F.min("order_time").alias("placed"), F.count("*").alias("pizzas"), F.sum(price_of("pizza_name", prices)).alias("price"))
     by = (F.when(F.col("out"), None).when(F.col("restaurant"), "restaurant").when(F.col("customer"), "customer").otherwise("other"))
     nothing = F.lit(0)

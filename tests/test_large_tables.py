@@ -1,9 +1,11 @@
 """Plans that keep tasks small on large tables, shown on few made-up rows with small limits."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tavola.plans import ingredients
+from tavola.plans import couriers, ingredients, models, orders, reports, trends
 from tavola.sources.tables import RAW_SCHEMAS
 
 
@@ -27,9 +29,29 @@ def tables(spark):
     return {name: spark.createDataFrame(given, RAW_SCHEMAS[name]) for name, given in rows.items()}
 
 
+def plan(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
 def test_rows_without_modifiers_are_spread(shuffled):
     t = tables(shuffled)
     co, pn, pt = t["customer_orders"], t["pizza_names"], t["pizza_toppings"]
     for matched in (ingredients.token_match(co, pt), ingredients.substring_match(co, pt), ingredients.labelled_pizzas(co, pn, pt)):
         sizes = [r["count"] for r in matched.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) >= 2000 and max(sizes) < 0.3 * sum(sizes)
+
+
+@pytest.mark.parametrize("query", [
+    lambda t: orders.max_items_fixed(t["customer_orders"], t["runner_orders"]),
+    lambda t: couriers.runner_hourly_load(t["runner_orders"]),
+    lambda t: couriers.prep_by_size_fixed(t["customer_orders"], t["runner_orders"]),
+    lambda t: couriers.customer_distance_fixed(t["customer_orders"], t["runner_orders"]),
+    lambda t: reports.runner_scorecard(t["runners"], t["runner_orders"]),
+    lambda t: trends.cancellation_losses(t["customer_orders"], t["pizza_names"], t["runner_orders"]),
+    lambda t: models.order_features(t["customer_orders"], t["runner_orders"]),
+])
+def test_tasks_grow_in_number_with_orders(shuffled, monkeypatch, capsys, query):
+    monkeypatch.setattr(relational, "ROWS_A_TASK", 50)
+    assert re.search(r"hashpartitioning\(order_id#\d+L?, 40\)", plan(query(tables(shuffled)), capsys))
