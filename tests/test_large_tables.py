@@ -55,3 +55,9 @@ def test_rows_without_modifiers_are_spread(shuffled):
 def test_tasks_grow_in_number_with_orders(shuffled, monkeypatch, capsys, query):
     monkeypatch.setattr(relational, "ROWS_A_TASK", 50)
     assert re.search(r"hashpartitioning\(order_id#\d+L?, 40\)", plan(query(tables(shuffled)), capsys))
+
+
+def test_pizzas_meet_deliveries_once(shuffled, capsys):
+    t = tables(shuffled)
+    found = ingredients.topping_popularity_by_month(t["customer_orders"], t["pizza_recipes"], t["pizza_toppings"], t["runner_orders"])
+    assert plan(found, capsys).count("LeftSemi") == 1
