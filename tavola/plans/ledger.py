@@ -6,6 +6,7 @@ runs, broken rows in a quarantine table.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from tavola.plans.cleaning import FIXED_DELIVERIES_CTE
 from tavola.plans.couriers import delivered_rows
 from tavola.plans.orders import SQL_DELIVERED
 from tavola.plans.pricing import FEE_PER_KM, PRICES, SQL_PRICE, price_of
-from tavola.sources.store import publish_version
+from tavola.sources.store import publish_version, shared_root, write_table
 from tavola.sources.tables import read_tables
 
 STATEMENT_TABLE = "delivery_daily_statement"
@@ -102,7 +103,8 @@ REFERENCES = [
 def broken_rows(rows: DataFrame, column: str, keys: DataFrame, key: str, is_list: bool) -> DataFrame:
     """Rows whose value, or a token of their list, is not among the keys; missing values and empty lists are fine.
 
-    Distinct values are looked up, not rows, so a frequent value costs one look.
+    Distinct values are looked up, not rows, so a frequent value costs one look.  The broken ones are stored
+    first: of stored values Spark knows whether they are few, and then it leaves the rows where they are.
     """
     known = keys.select(F.col(key).cast("bigint").alias("_key")).where("_key is not null").distinct()
     value = list_or_null(column) if is_list else F.col(column)
@@ -112,7 +114,9 @@ def broken_rows(rows: DataFrame, column: str, keys: DataFrame, key: str, is_list
         tokens = values.select("_value", F.explode(raw_tokens("_value")).alias("token")).select("_value", read_int("token").alias("_key"))
     else:
         tokens = values.withColumn("_key", F.col("_value"))
-    broken = tokens.join(known, "_key", "left_anti").select("_value").distinct()
+    path = f"{shared_root(rows.sparkSession)}/broken-values-{uuid.uuid4().hex}"
+    write_table(tokens.join(known, "_key", "left_anti").select("_value").distinct(), path)
+    broken = rows.sparkSession.read.parquet(path)
     return rows.join(broken, value == F.col("_value"), "left_semi")
 
 

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tavola.plans import couriers, ingredients, models, orders, reports, trends
+from tavola.operators import relational
+from tavola.plans import couriers, ingredients, ledger, models, orders, reports, trends
 from tavola.sources.tables import RAW_SCHEMAS
 
 
@@ -61,3 +62,9 @@ def test_pizzas_meet_deliveries_once(shuffled, capsys):
     t = tables(shuffled)
     found = ingredients.topping_popularity_by_month(t["customer_orders"], t["pizza_recipes"], t["pizza_toppings"], t["runner_orders"])
     assert plan(found, capsys).count("LeftSemi") == 1
+
+
+def test_few_broken_values_leave_rows_in_place(shuffled, capsys):
+    t = tables(shuffled)
+    broken = ledger.broken_rows(t["runner_orders"], "order_id", t["customer_orders"].where("order_id > 0"), "order_id", False)
+    assert "SortMergeJoin" not in plan(broken, capsys) and broken.count() == 1
