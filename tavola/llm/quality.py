@@ -35,6 +35,7 @@ SURE = 0.98
 HELD_OUT = 4  # one in so many labelled documents serves to weigh the views
 ACCEPTED = 0.5
 SEED = 3
+AT_ONCE = 1_000  # documents whose marks a task finds at once
 
 WORD_BITS = 17
 MARKS = 1 << WORD_BITS
@@ -189,19 +190,25 @@ def train(docs: DataFrame, labels: DataFrame, text_rows: int = LABELLED, pseudo_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, layout = features(batch["text"], batch["lang"], batch["source"]) if batch.num_rows else ([], [])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(words, pa.list_(pa.int32())), pa.array(layout, pa.list_(pa.int32()))],
-                                             ["doc_id", "words", "layout"])
+            for at in range(0, batch.num_rows, AT_ONCE):
+                part = batch.slice(at, AT_ONCE)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *features(part["text"], part["lang"], part["source"])],
+                                                 ["doc_id", "words", "layout"])
 
     text, lang, source = _inputs(docs)
     rows = docs.select("doc_id", text.alias("text"), lang.alias("lang"), source.alias("source")).mapInArrow(run, f"doc_id long, {FEATURES}")
     path = f"{shared_root(docs.sparkSession)}/quality-{uuid.uuid4().hex}"
     place = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1_000_000)) / 1_000_000
-    rows.join(marked, "doc_id", "left").withColumn("place", place).write.parquet(path)
+    rows.withColumns({"place": place, "row": F.monotonically_increasing_id()}).write.parquet(path)
     stored = docs.sparkSession.read.parquet(path)
     held = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    labelled, unlabelled = stored.where("label is not null"), stored.where("label is null").drop("label")
-    known = _at_most(labelled.where(~held), text_rows // 2)
+    # Only numbers of rows meet the labels; the features of the few chosen rows are fetched afterwards.
+    labelled = stored.select("row", "doc_id", "place").join(marked, "doc_id").checkpoint()
+
+    def chosen(rows: DataFrame, number: int) -> DataFrame:
+        return stored.join(F.broadcast(_at_most(rows, number).select("row", "label")), "row").select("words", "layout", "place", "label")
+
+    known = chosen(labelled.where(~held), text_rows // 2).checkpoint()
     if known.select("label").distinct().count() < 2:
         return None
     values = [_rarity(stored), np.ones(STEPS * 9 + 1)]
@@ -210,16 +217,20 @@ def train(docs: DataFrame, labels: DataFrame, text_rows: int = LABELLED, pseudo_
         models = [_fitted(*lesson) for lesson in zip(lessons, ("words", "layout"), values, RATES)]
         if turn < rounds:  # each learns from what the other is sure of
             limit = float(np.log(SURE / (1 - SURE)))
-            judged = _judged(unlabelled, models)
-            lessons = [known.select("words", "layout", "place", "label").unionByName(_at_most(
-                judged.where(F.abs(other) >= limit).withColumn("label", (F.col(other) > 0).cast("double")), pseudo_rows // 2)
-                .select("words", "layout", "place", "label")) for other in ("by_layout", "by_words")]
-    weights = _weighed(_judged(_at_most(labelled.where(held), text_rows // 2).select("words", "layout", "label"), models))
+            judged = (_judged(stored, models).where(F.greatest(F.abs("by_words"), F.abs("by_layout")) >= limit)
+                      .select("row", "place", "by_words", "by_layout").join(labelled.select("row"), "row", "left_anti").checkpoint())
+            lessons = [known.unionByName(chosen(judged.where(F.abs(other) >= limit).withColumn(
+                "label", (F.col(other) > 0).cast("double")), pseudo_rows // 2)) for other in ("by_layout", "by_words")]
+    weights = _weighed(_judged(chosen(labelled.where(held), text_rows // 2).select("words", "layout", "label"), models))
 
     @F.arrow_udf("double")
     def score(text: pa.Array, lang: pa.Array, source: pa.Array) -> pa.Array:
-        one, two = (np.clip(odds(marks, model), -30, 30) for marks, model in zip(features(text, lang, source), models))
-        return pa.array(1 / (1 + np.exp(-(one * weights[0] + two * weights[1] + weights[2]))))
+        scores = [np.zeros(0)]
+        for at in range(0, len(text), AT_ONCE):
+            marks = features(*(column.slice(at, AT_ONCE) for column in (text, lang, source)))
+            one, two = (np.clip(odds(*view), -30, 30) for view in zip(marks, models))
+            scores.append(1 / (1 + np.exp(-(one * weights[0] + two * weights[1] + weights[2]))))
+        return pa.array(np.concatenate(scores))
 
     return lambda frame: score(*_inputs(frame))
 
