@@ -118,16 +118,18 @@ def fill(lengths: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
     """Each piece's window, in as few windows as differencing keeps within capacity.
 
     Neighbouring short pieces are divided as one item, so there are few items however short the pieces.
+    Smaller items are tried where large ones would need 2 % more windows than the pieces fill.
     """
-    bundle = (np.cumsum(lengths) - lengths) // (capacity // 4)
-    _, item = np.unique(bundle, return_inverse=True)
-    sizes = np.bincount(item, lengths).astype(np.int64)
-    windows = max(1, -(-int(lengths.sum()) // capacity))
-    while True:
-        window, sums = divide(sizes, windows)
-        if sums.max() <= capacity:
-            return window[item]
-        windows += 1
+    least = max(1, -(-int(lengths.sum()) // capacity))
+    for share, most in ((4, 1.02 * least), (8, np.inf)):
+        _, item = np.unique((np.cumsum(lengths) - lengths) // (capacity // share), return_inverse=True)
+        sizes = np.bincount(item, lengths).astype(np.int64)
+        windows = least
+        while windows <= max(most, least + 1):
+            window, sums = divide(sizes, windows)
+            if sums.max() <= capacity:
+                return window[item]
+            windows += 1
 
 
 def cut(length: int, capacity: int, piece: int) -> list[tuple[int, int]]:
