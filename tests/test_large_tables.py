@@ -1,12 +1,13 @@
 """Plans that keep tasks small on large tables, shown on few made-up rows with small limits."""
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tavola.operators import relational
-from tavola.plans import couriers, ingredients, ledger, models, orders, reports, trends
+from tavola.plans import couriers, ingredients, ledger, loyalty, models, orders, reports, statements, trends
 from tavola.sources.tables import RAW_SCHEMAS
 
 
@@ -68,3 +69,11 @@ def test_few_broken_values_leave_rows_in_place(shuffled, capsys):
     t = tables(shuffled)
     broken = ledger.broken_rows(t["runner_orders"], "order_id", t["customer_orders"].where("order_id > 0"), "order_id", False)
     assert "SortMergeJoin" not in plan(broken, capsys) and broken.count() == 1
+
+
+def test_matches_are_looked_up_in_more_tasks_for_more_pizzas(shuffled, monkeypatch, capsys):
+    monkeypatch.setattr(relational, "ROWS_A_TASK", 50)
+    t = tables(shuffled)
+    for find, column in ((ingredients.token_match, "extras"), (ingredients.substring_match, "exclusions")):
+        shown = plan(find(t["customer_orders"], t["pizza_toppings"]), capsys)
+        assert re.search(column + r"#\d+, _part#\d+L?, 40\), REPARTITION_BY_NUM", shown)
