@@ -77,3 +77,12 @@ def test_matches_are_looked_up_in_more_tasks_for_more_pizzas(shuffled, monkeypat
     for find, column in ((ingredients.token_match, "extras"), (ingredients.substring_match, "exclusions")):
         shown = plan(find(t["customer_orders"], t["pizza_toppings"]), capsys)
         assert re.search(column + r"#\d+, _part#\d+L?, 40\), REPARTITION_BY_NUM", shown)
+
+
+def test_delivered_orders_stay_dealt(shuffled, monkeypatch, capsys):
+    monkeypatch.setattr(relational, "ROWS_A_TASK", 50)
+    t = tables(shuffled)
+    co, pn, pt, ro = (t[name] for name in ("customer_orders", "pizza_names", "pizza_toppings", "runner_orders"))
+    for found in (orders.max_items_fixed(co, ro),):
+        shown = plan(found, capsys)
+        assert re.findall(r"hashpartitioning\(order_id#\d+L?, (\d+)\)", shown) == ["40", "40"]
