@@ -83,6 +83,6 @@ def test_delivered_orders_stay_dealt(shuffled, monkeypatch, capsys):
     monkeypatch.setattr(relational, "ROWS_A_TASK", 50)
     t = tables(shuffled)
     co, pn, pt, ro = (t[name] for name in ("customer_orders", "pizza_names", "pizza_toppings", "runner_orders"))
-    for found in (orders.max_items_fixed(co, ro),):
+    for found in (orders.max_items_fixed(co, ro), statements.receipts(co, pn, pt, ro)):
         shown = plan(found, capsys)
         assert re.findall(r"hashpartitioning\(order_id#\d+L?, (\d+)\)", shown) == ["40", "40"]
