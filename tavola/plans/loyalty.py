@@ -19,6 +19,7 @@ from tavola.functions.cleaning import folded
 from tavola.functions.dates import sunday_week
 from tavola.functions.numbers import rounded_ratio, sql_rounded_ratio
 from tavola.operators.relational import (
+    dealt,
     earliest_join_dates,
     rank_by_counting,
     top_one_per_group,
@@ -46,8 +47,13 @@ def matched_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def member_sales(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Matched sales of members, each with the member's join date."""
-    return matched_sales(sales, menu).join(earliest_join_dates(members), "customer_id", "inner")
+    """Matched sales of members, each with the member's join date.
+
+    Sales are dealt by customer, so what is counted by customer needs no further shuffle.  They
+    stream past the join dates, of which a task holds its customers' only, and are never sorted.
+    """
+    return (matched_sales(dealt(sales, "customer_id"), menu)
+            .join(earliest_join_dates(members).hint("shuffle_hash"), "customer_id", "inner"))
 
 
 def points_expr(bonus: str = BONUS_PRODUCT, rate: int = POINTS_PER_DOLLAR,
@@ -129,15 +135,16 @@ def first_item_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _items_on_extreme_date(rows: DataFrame, keys: list[str], latest: bool) -> DataFrame:
-    """Rows of each group on its earliest (or latest) order_date."""
+    """Distinct rows of each group on its earliest (or latest) order_date."""
     pick = F.max if latest else F.min
-    edge = rows.groupBy(*keys).agg(pick("order_date").alias("order_date"))
-    return rows.join(edge, keys + ["order_date"], "left_semi")
+    # A group has at most one distinct row for each day and dish.
+    return (rows.distinct().withColumn("_edge", pick("order_date").over(Window.partitionBy(*keys)))
+            .where(F.col("order_date") == F.col("_edge")).drop("_edge"))
 
 
 def first_item_fixed(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Every distinct item each customer bought on their earliest purchase date."""
-    rows = (matched_sales(sales, menu)
+    rows = (matched_sales(dealt(sales, "customer_id"), menu)
             .where(F.col("order_date").isNotNull() & F.col("product_name").isNotNull())
             .select("customer_id", "order_date", "product_name"))
     firsts = _items_on_extreme_date(rows, ["customer_id"], latest=False)
@@ -423,11 +430,8 @@ def member_flag_job(spark: SparkSession, root: str) -> DataFrame:
 
 def member_rank(flagged: DataFrame) -> DataFrame:
     """Rank each member's 'Y' purchases by date (1, 1, 3); 'N' rows get null."""
-    members_rows = rank_by_counting(flagged.where(F.col("member") == "Y"),
-                                    ["customer_id"], "order_date", "rankings")
-    others = (flagged.where(F.col("member") != "Y")
-              .withColumn("rankings", F.lit(None).cast("int")))
-    return members_rows.unionByName(others)
+    ranked = rank_by_counting(flagged, ["customer_id", "member"], "order_date", "rankings")
+    return ranked.withColumn("rankings", F.when(F.col("member") == "Y", F.col("rankings")))
 
 
 MEMBER_RANK_SQL = _MEMBER_SALES_SQL + """,

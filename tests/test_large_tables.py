@@ -86,3 +86,17 @@ def test_delivered_orders_stay_dealt(shuffled, monkeypatch, capsys):
     for found in (orders.max_items_fixed(co, ro), statements.receipts(co, pn, pt, ro)):
         shown = plan(found, capsys)
         assert re.findall(r"hashpartitioning\(order_id#\d+L?, (\d+)\)", shown) == ["40", "40"]
+
+
+def test_sales_meet_join_dates_unsorted(shuffled, monkeypatch, capsys):
+    monkeypatch.setattr(relational, "ROWS_A_TASK", 50)
+    day = dt.date(2021, 1, 1)
+    rows = {"diner_sales": [(str(i % 90), day + dt.timedelta(i % 30), 1) for i in range(2000)],
+            "diner_menu": [(1, "curry", 15)], "diner_members": [(str(i), day + dt.timedelta(9)) for i in range(90)]}
+    sales, menu, members = (shuffled.createDataFrame(rows[name], RAW_SCHEMAS[name]) for name in rows)
+    given = sales, F.broadcast(menu), members
+    for found in (loyalty.member_conversion(*given), loyalty.last_before_join(*given), loyalty.first_after_join(*given),
+                  loyalty.member_rank(loyalty.member_flag(*given))):
+        shown = plan(found, capsys)
+        assert "SortMergeJoin" not in shown and shown.count("ShuffledHashJoin") == 1
+        assert re.search(r"hashpartitioning\(customer_id#\d+, 40\), REPARTITION_BY_NUM", shown)
