@@ -80,7 +80,7 @@ def rank_by_counting(df: DataFrame, keys: list[str], order_col: str,
     counts = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     order = F.col(order_col).asc_nulls_first() if nulls_first else F.col(order_col).asc_nulls_last()
     up_to = F.sum("_n").over(Window.partitionBy(*keys).orderBy(order))  # equal values included
-    equal = F.sum("_n").over(Window.partitionBy(*keys, order_col))
+    equal = F.sum("_n").over(Window.partitionBy(*keys, order_col).orderBy(order))
     return (counts.withColumn(out_col, (up_to - equal + 1).cast("int"))
             .select(*df.columns, out_col, F.explode(F.sequence(F.lit(1).cast("bigint"), "_n")).alias("_copy")).drop("_copy"))
 
