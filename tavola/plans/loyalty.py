@@ -136,9 +136,9 @@ def first_item_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _items_on_extreme_date(rows: DataFrame, keys: list[str], latest: bool) -> DataFrame:
     """Distinct rows of each group on its earliest (or latest) order_date."""
-    pick = F.max if latest else F.min
     # A group has at most one distinct row for each day and dish.
-    return (rows.distinct().withColumn("_edge", pick("order_date").over(Window.partitionBy(*keys)))
+    from_edge = Window.partitionBy(*keys).orderBy(F.desc("order_date") if latest else F.asc("order_date"))
+    return (rows.distinct().withColumn("_edge", F.first("order_date").over(from_edge))
             .where(F.col("order_date") == F.col("_edge")).drop("_edge"))
 
 
