@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tavola.operators import relational
-from tavola.plans import couriers, ingredients, ledger, loyalty, models, orders, reports, statements, trends
+from tavola.plans import couriers, ingredients, ledger, loyalty, models, orders, reports, scripts, statements, trends
 from tavola.sources.tables import RAW_SCHEMAS
 
 
@@ -100,3 +100,20 @@ def test_sales_meet_join_dates_unsorted(shuffled, monkeypatch, capsys):
         shown = plan(found, capsys)
         assert "SortMergeJoin" not in shown and shown.count("ShuffledHashJoin") == 1
         assert re.search(r"hashpartitioning\(customer_id#\d+, 40\), REPARTITION_BY_NUM", shown)
+
+
+def test_whole_runs_use_more_tasks_for_more_rows(shuffled, monkeypatch, tmp_path):
+    monkeypatch.setattr(relational, "ROWS_A_TASK", 50)
+    parts = "spark.sql.shuffle.partitions"
+    monkeypatch.setattr(scripts, "store_answers", lambda spark, *_: spark.conf.get(parts))
+    monkeypatch.setattr(scripts, "publish_version", lambda spark, df, name: df)
+    monkeypatch.setattr(scripts.cleaning, "cleaning_run", lambda spark, root: None)
+    rows = tables(shuffled) | {
+        "diner_sales": shuffled.createDataFrame([("a", None, 1)] * 2000, RAW_SCHEMAS["diner_sales"]),
+        "diner_menu": shuffled.createDataFrame([(1, "curry", 15)], RAW_SCHEMAS["diner_menu"]),
+        "diner_members": shuffled.createDataFrame([("a", None)], RAW_SCHEMAS["diner_members"])}
+    monkeypatch.setattr(scripts, "read_tables", lambda spark, root, *names: [rows[name] for name in names])
+    rows["customer_orders"].createOrReplaceTempView("made_up_orders")
+    monkeypatch.setattr(scripts.cleaning, "CLEAN_ORDERS_TABLE", "made_up_orders")
+    for run in (scripts.delivery_exploration_run, scripts.loyalty_report_run):
+        assert run(shuffled, "") == "40" and shuffled.conf.get(parts) == "16"
