@@ -110,9 +110,10 @@ def order_features(co: DataFrame, ro: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.coalesce(F.sum("cancelled"), F.lit(0.0)).alias("_c"))
     over_days = (Window.partitionBy("customer_id").orderBy("day")
                  .rowsBetween(Window.unboundedPreceding, -1))
-    days = days.select("customer_id", "day",
-                       F.coalesce(F.sum("_n").over(over_days), F.lit(0)).alias("_n_before"),
-                       F.coalesce(F.sum("_c").over(over_days), F.lit(0.0)).alias("_c_before"))
+    days = dealt(days, "customer_id", like=ro).select(
+        "customer_id", "day",
+        F.coalesce(F.sum("_n").over(over_days), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_c").over(over_days), F.lit(0.0)).alias("_c_before"))
     history = known.join(days, ["customer_id", "day"]).select(
         "order_id",
         (F.col("_n_before") + F.col("_before_in_day")).alias("prior_orders"),

@@ -117,3 +117,10 @@ def test_whole_runs_use_more_tasks_for_more_rows(shuffled, monkeypatch, tmp_path
     monkeypatch.setattr(scripts.cleaning, "CLEAN_ORDERS_TABLE", "made_up_orders")
     for run in (scripts.delivery_exploration_run, scripts.loyalty_report_run):
         assert run(shuffled, "") == "40" and shuffled.conf.get(parts) == "16"
+
+
+def test_history_over_days_is_dealt_by_customer(shuffled, monkeypatch, capsys):
+    monkeypatch.setattr(relational, "ROWS_A_TASK", 50)
+    t = tables(shuffled)
+    shown = plan(models.order_features(t["customer_orders"], t["runner_orders"]), capsys)
+    assert re.search(r"hashpartitioning\(customer_id#\d+L?, 40\), REPARTITION_BY_NUM", shown)
