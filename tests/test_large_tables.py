@@ -124,3 +124,8 @@ def test_history_over_days_is_dealt_by_customer(shuffled, monkeypatch, capsys):
     t = tables(shuffled)
     shown = plan(models.order_features(t["customer_orders"], t["runner_orders"]), capsys)
     assert re.search(r"hashpartitioning\(customer_id#\d+L?, 40\), REPARTITION_BY_NUM", shown)
+
+
+def test_units_are_taken_off_once(shuffled, capsys):
+    shown = plan(couriers.typed(tables(shuffled)["runner_orders"]), capsys)
+    assert shown.count("regexp_replace(") == 2
