@@ -119,6 +119,27 @@ def test_whole_runs_use_more_tasks_for_more_rows(shuffled, monkeypatch, tmp_path
         assert run(shuffled, "") == "40" and shuffled.conf.get(parts) == "16"
 
 
+def test_loyalty_run_deals_sales_once(shuffled, monkeypatch, capsys):
+    monkeypatch.setattr(relational, "ROWS_A_TASK", 50)
+    day = dt.date(2021, 1, 1)
+    rows = {"diner_sales": [(str(i % 90), day + dt.timedelta(i % 30), 1) for i in range(2000)],
+            "diner_menu": [(1, "curry", 15)], "diner_members": [(str(i), day + dt.timedelta(9)) for i in range(90)]}
+    sales, menu, members = (shuffled.createDataFrame(rows[name], RAW_SCHEMAS[name]) for name in rows)
+    monkeypatch.setattr(scripts, "read_tables", lambda *_: [sales, F.broadcast(menu), members])
+    monkeypatch.setattr(scripts, "publish_version", lambda spark, df, name: df)
+    monkeypatch.setattr(scripts, "store_answers", lambda spark, prefix, answers: {
+        name: (plan(answer, capsys), answer.count()) for name, answer in answers.items()})
+    found = scripts.loyalty_report_run(shuffled, "")
+    by_all = dict.fromkeys(("total_spend", "visit_days", "first_item", "favorite_item", "points"), 90)
+    by_members = {"first_after_join": 63, "last_before_join": 27, "spend_before_join": 27, "join_week_points": 90}
+    for name, customers in (by_all | by_members).items():
+        shown, count = found[name]
+        # The one shuffle of sales is that of the kept rows; members are shuffled to meet them.
+        assert "InMemoryTableScan" in shown and count == customers
+        assert shown.count("hashpartitioning(customer_id") == 1 + (name in by_members)
+    assert not shuffled.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_history_over_days_is_dealt_by_customer(shuffled, monkeypatch, capsys):
     monkeypatch.setattr(relational, "ROWS_A_TASK", 50)
     t = tables(shuffled)
